@@ -1,0 +1,81 @@
+"""Compare a Spark DataFrame with a DuckDB query over the same Parquet tables."""
+
+from __future__ import annotations
+
+import decimal
+import math
+import os
+from pathlib import Path
+
+import duckdb
+import pandas as pd
+
+TABLES = ["job_runs", "job_plan", "hourly_counters", "print_log", "time_log", "shift_calendar",
+          "break_calendar", "events"]
+
+
+def data_dir(scale: str) -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
+def connect(location: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    for t in TABLES:
+        path = Path(location) / f"{t}.parquet"
+        if path.exists():
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def duckdb_frame(sql: str, location: str) -> pd.DataFrame:
+    """Rows of the query as native Python values, one column per output column."""
+    cur = connect(location).execute(sql)
+    names = [d[0] for d in cur.description]
+    rows = cur.fetchall()
+    return pd.DataFrame.from_records(rows, columns=names, coerce_float=False).astype(object)
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, float):
+        if math.isnan(v):
+            return None
+        return round(v, 9)
+    if hasattr(v, "item") and not isinstance(v, (list, tuple)):
+        try:
+            return _norm(v.item())
+        except (ValueError, AttributeError):
+            pass
+    if isinstance(v, pd.Timestamp):
+        return v.to_pydatetime().replace(tzinfo=None)
+    if isinstance(v, decimal.Decimal):
+        return v
+    if hasattr(v, "tolist"):
+        return tuple(_norm(x) for x in v.tolist())
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    return v
+
+
+def rows_of(frame: pd.DataFrame, columns: list[str]) -> list[tuple]:
+    out = []
+    frame = frame.astype(object).where(frame.notna(), None)
+    for rec in frame[columns].itertuples(index=False, name=None):
+        out.append(tuple(_norm(v) for v in rec))
+    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
+
+
+def spark_rows(df) -> tuple[list[str], list[tuple]]:
+    cols = df.columns
+    raw = [tuple(_norm(v) for v in r) for r in df.collect()]
+    key = lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r)
+    return cols, sorted(raw, key=key)
+
+
+def assert_same(df, sql: str, location: str) -> None:
+    cols, got = spark_rows(df)
+    want = rows_of(duckdb_frame(sql, location), cols)
+    assert len(got) == len(want), f"{len(got)} rows from Spark, {len(want)} from DuckDB"
+    bad = [(g, w) for g, w in zip(got, want) if g != w]
+    assert not bad, f"{len(bad)} rows differ, first: {bad[0]}"
