@@ -51,11 +51,14 @@ def job_hours(runs: DataFrame, counters: DataFrame,
 
 
 def off_hours(runs: DataFrame, counters: DataFrame,
-              horizon_hours: int = OPEN_RUN_HORIZON_HOURS) -> DataFrame:
+              horizon_hours: int = OPEN_RUN_HORIZON_HOURS, snapped: bool = False) -> DataFrame:
     """Every counter hour with the off periods (job 0) of its line that touch it.
 
     A counter hour that no period touches is kept once, with NULL period
-    columns.
+    columns.  With ``snapped`` the second argument already holds distinct
+    ``(line, hour_end)`` pairs.
     """
-    periods = expand_to_hours(distinct_runs(runs).where(is_off()), horizon_hours)
-    return counter_hours(counters).join(periods, ["line", "hour_end"], "left")
+    periods = expand_to_hours(distinct_runs(runs).where(is_off()), horizon_hours).select(
+        "line", "hour_end", "start_time", "finish_time")
+    hours = counters if snapped else counter_hours(counters)
+    return hours.join(periods, ["line", "hour_end"], "left")
