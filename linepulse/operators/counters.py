@@ -30,11 +30,12 @@ def kept_counters(counters: DataFrame, columns: list[str] | None = None) -> Data
     """One row per ``(line, hour_end)``: the latest-stamped counter row.
 
     ``n_rows`` counts the rows sharing the line and hour, repeats included.
-    ``columns`` limits the carried values so that the scan reads only them.
-    Ties on the stamp are broken by the values, so the choice is stable.
+    Rows with the same latest stamp but different values are told apart by
+    all their values in stored column order (NULL lowest), so every query
+    keeps the same row.  ``columns`` chooses the value columns returned.
     """
     carried = [c for c in (columns if columns is not None else VALUE_COLUMNS) if c != "t_stamp"]
-    latest = F.max(F.struct("t_stamp", *carried)).alias("kept")
+    latest = F.max(F.struct("t_stamp", *VALUE_COLUMNS)).alias("kept")
     agg = snap_to_hour(counters).groupBy("line", "hour_end").agg(latest, F.count(F.lit(1)).alias("n_rows"))
     return agg.select("line", "hour_end", "kept.t_stamp", *[F.col(f"kept.{c}").alias(c) for c in carried],
                       "n_rows")
