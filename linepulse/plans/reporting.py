@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,8 @@ from linepulse.operators import warehouse as W
 from linepulse.operators.intervals import expand_to_hours, job_hours as expand_job_hours
 from linepulse.operators.intervals import off_hours as pair_off_hours
 from linepulse.params import ReportSpan
-from linepulse.plans.config import LINE_PATTERN, OFF_TIME_LINES, REPORTING_PERIOD
+from linepulse.plans.config import (FIRST_RUN_TIME, LAST_RUN_TIME, LINE_PATTERN, OFF_TIME_LINES,
+                                    REPORT_DELAY_HOURS, REPORTING_PERIOD)
 from linepulse.session import run_dir
 from linepulse.sources.schemas import SCHEMAS
 from linepulse.sources.sinks import read_partitioned, write_reports
@@ -131,6 +134,61 @@ def shift_report(spark: SparkSession, location: str, span: ReportSpan = REPORTIN
     return store_shift_reports(reports, report_path or run_dir(spark, "shift-reports"))
 
 
+def run_schedule(spark: SparkSession, first: datetime, last: datetime) -> DataFrame:
+    """Hourly report run times from ``first`` to ``last`` inclusive."""
+    return spark.range(1).select(F.explode(F.sequence(ntz(first), ntz(last), F.expr("INTERVAL 1 HOUR")))
+                                 .alias("run_time"))
+
+
+def due_shift_reports(spark: SparkSession, location: str, span: ReportSpan = REPORTING_PERIOD,
+                      first_run: datetime = FIRST_RUN_TIME, last_run: datetime = LAST_RUN_TIME,
+                      lag_hours: int = REPORT_DELAY_HOURS) -> DataFrame:
+    """For each report run time, the shift reports it is due to send.
+
+    The schedule is small (one row per run) and is broadcast to the shift
+    reports on the report's date and shift.
+    """
+    due = C.due_shifts(run_schedule(spark, first_run, last_run), lag_hours)
+    reports = shift_reports_of(load_plant_tables(spark, location), span)
+    return reports.join(F.broadcast(due), ["shift_date", "shift"]).select(
+        "run_time", "line", "shift_date", "shift", "scheduled", "warehouse", "running", "off", "document")
+
+
+def late_print_windows(tables: PlantTables, span: ReportSpan, lag_hours: int = REPORT_DELAY_HOURS) -> DataFrame:
+    """Shift windows that received a print after their report was due (window end plus the lag)."""
+    grid = C.shift_grid(tables.shift_calendar, span).select("shift_date", "shift", "window_end")
+    owned = C.window_hours(tables.shift_calendar, span).join(grid, ["shift_date", "shift"])
+    prints = tables.print_log.select(F.rtrim("line").alias("line"), W.print_hour_end().alias("hour_end"),
+                                     "logged_at")
+    late = prints.join(F.broadcast(owned), "hour_end").where(
+        F.col("logged_at") > F.timestamp_add("HOUR", F.lit(lag_hours), F.col("window_end")))
+    return late.select("line", "shift_date", "shift").distinct()
+
+
+def restate_shift_reports(tables: PlantTables, span: ReportSpan, report_path: str,
+                          lag_hours: int = REPORT_DELAY_HOURS) -> DataFrame:
+    """Recompute the shifts that received late prints and replace their partitions of the report table.
+
+    A partition holds one shift of every line, so each affected partition is
+    rewritten whole from current data; the affected windows are returned.
+    """
+    affected = late_print_windows(tables, span, lag_hours)
+    partitions = affected.select("shift_date", "shift").distinct()
+    reports = shift_reports_of(tables, span)
+    rewritten = reports.join(F.broadcast(partitions), ["shift_date", "shift"], "left_semi")
+    stored = store_shift_reports(rewritten, report_path)
+    return stored.join(affected, R.WINDOW_KEY, "left_semi").select(
+        "line", "shift_date", "shift", "hours", "scheduled", "warehouse", "running", "off", "log_entries",
+        "document")
+
+
+def restate_late_shifts(spark: SparkSession, location: str, span: ReportSpan = REPORTING_PERIOD,
+                        report_path: str | None = None) -> DataFrame:
+    """Recompute and replace the stored reports of shifts that received prints after they were due."""
+    return restate_shift_reports(load_plant_tables(spark, location), span,
+                                 report_path or run_dir(spark, "shift-reports"))
+
+
 def daily_line_totals(spark: SparkSession, location: str, span: ReportSpan = REPORTING_PERIOD) -> DataFrame:
     """Per line and day: the shifts' totals added up (midnight belongs to the day before)."""
     t = totals_of(load_plant_tables(spark, location), span)
