@@ -9,34 +9,96 @@ Two rules are offered.  ``"reference"`` counts minute and second
 its known over-crediting of short runs and of off periods inside one hour.
 ``"exact"`` credits the plain overlap of the run with ``[B, H)``.
 
-Setup and exact values are returned as integer numerators (seconds or
-microseconds) so that sums are exact and divided once.
+The rules work on whole-number microsecond columns added once by
+``with_time_micros`` (and ``with_setup_micros`` for the setup end), so each
+timestamp is converted once and every rule is long arithmetic inside
+generated code.  Setup and exact values are integer numerators (seconds or
+microseconds) so that sums stay exact and are divided once.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linepulse.functions.timecalc import (US_PER_MINUTE, add_hours, add_minutes, minute_boundaries,
-                                          ntz, overlap_micros, second_boundaries)
+from linepulse.functions.timecalc import (US_PER_HOUR, US_PER_MINUTE, US_PER_SECOND, add_minutes, micros,
+                                          minute_boundaries)
+
+EPOCH = datetime(1970, 1, 1)
+TIME_MICROS = ["_s_us", "_f_us", "_h_us", "_end_us"]
+
+
+def as_micros(value: datetime) -> int:
+    delta = value - EPOCH
+    return (delta.days * 86_400 + delta.seconds) * US_PER_SECOND + delta.microseconds
+
+
+def with_time_micros(df: DataFrame, as_of: datetime) -> DataFrame:
+    """Add the run's start, finish, hour end and counting end (finish or ``as_of``) in microseconds."""
+    return df.withColumns({
+        "_s_us": micros(F.col("start_time")),
+        "_f_us": micros(F.col("finish_time")),
+        "_h_us": micros(F.col("hour_end")),
+    }).withColumn("_end_us", F.coalesce(F.col("_f_us"), F.lit(as_micros(as_of))))
+
+
+def with_setup_micros(df: DataFrame) -> DataFrame:
+    return df.withColumn("_e_us", micros(F.col("setup_end")))
+
+
+def drop_micros(df: DataFrame) -> DataFrame:
+    return df.drop(*TIME_MICROS, "_e_us")
+
+
+def _floor(us: Column, unit: int) -> Column:
+    return us - F.pmod(us, F.lit(unit))
+
+
+def _units(diff: Column, unit: int) -> Column:
+    return (diff / unit).cast("long")
+
+
+def _dm(a: Column, b: Column) -> Column:
+    """Minute boundaries crossed from ``a`` to ``b`` (microsecond columns)."""
+    return _units(_floor(b, US_PER_MINUTE) - _floor(a, US_PER_MINUTE), US_PER_MINUTE)
+
+
+def _ds(a: Column, b: Column) -> Column:
+    """Second boundaries crossed from ``a`` to ``b`` (microsecond columns)."""
+    return _units(_floor(b, US_PER_SECOND) - _floor(a, US_PER_SECOND), US_PER_SECOND)
+
+
+def _s() -> Column:
+    return F.col("_s_us")
+
+
+def _f() -> Column:
+    return F.col("_f_us")
 
 
 def _h() -> Column:
-    return F.col("hour_end")
+    return F.col("_h_us")
 
 
 def _b() -> Column:
-    return add_hours(F.col("hour_end"), -1)
+    return F.col("_h_us") - F.lit(US_PER_HOUR)
+
 
+def _end() -> Column:
+    return F.col("_end_us")
 
-def count_end(as_of: datetime) -> Column:
-    return F.coalesce(F.col("finish_time"), ntz(as_of))
 
+def _e() -> Column:
+    return F.col("_e_us")
 
-def running_minutes_reference(as_of: datetime) -> Column:
+
+def _overlap(start_a: Column, end_a: Column, start_b: Column, end_b: Column) -> Column:
+    return F.greatest(F.least(end_a, end_b) - F.greatest(start_a, start_b), F.lit(0).cast("long"))
+
+
+def running_minutes_reference() -> Column:
     """Whole minutes credited to the run in the hour, by boundary counting.
 
     1. Started less than 60 minute boundaries before H and active 60 to 3600
@@ -44,17 +106,16 @@ def running_minutes_reference(as_of: datetime) -> Column:
     2. Started less than 60 minute boundaries before H: minutes from start to H.
     3. Otherwise minutes from B to the end, at most 60.
     """
-    s, f = F.col("start_time"), F.col("finish_time")
-    since_start = minute_boundaries(s, _h())
+    since_start = _dm(_s(), _h())
     short = F.col("active_time").between(60, 3600)
-    return (F.when((since_start < 60) & short, minute_boundaries(s, f))
+    return (F.when((since_start < 60) & short, _dm(_s(), _f()))
             .when(since_start < 60, since_start)
-            .otherwise(F.least(F.lit(60).cast("long"), minute_boundaries(_b(), count_end(as_of)))))
+            .otherwise(F.least(F.lit(60).cast("long"), _dm(_b(), _end()))))
 
 
-def running_micros_exact(as_of: datetime) -> Column:
+def running_micros_exact() -> Column:
     """Microseconds of ``[B, H)`` during which the run was going."""
-    return overlap_micros(_b(), _h(), F.col("start_time"), count_end(as_of))
+    return _overlap(_b(), _h(), _s(), _end())
 
 
 def setup_seconds_reference() -> Column:
@@ -69,36 +130,44 @@ def setup_seconds_reference() -> Column:
     5. E after B: B to E.
     6. Otherwise nothing.
     """
-    s, f, e = F.col("start_time"), F.col("finish_time"), F.col("setup_end")
-    b_to_s = second_boundaries(_b(), s)
-    b_to_e = second_boundaries(_b(), e)
-    return (F.when((b_to_s > 0) & (second_boundaries(_h(), e) < 0), second_boundaries(s, e))
+    b_to_s = _ds(_b(), _s())
+    b_to_e = _ds(_b(), _e())
+    return (F.when((b_to_s > 0) & (_ds(_h(), _e()) < 0), _ds(_s(), _e()))
             .when(b_to_s > 0, F.lit(3600) - b_to_s)
             .when(b_to_e > 3600, F.lit(3600))
-            .when(f.isNotNull() & (e > f), second_boundaries(_b(), f))
+            .when(_f().isNotNull() & (_e() > _f()), _ds(_b(), _f()))
             .when(b_to_e > 0, b_to_e)
             .otherwise(F.lit(0))).cast("long")
 
 
-def setup_micros_exact(as_of: datetime) -> Column:
+def setup_micros_exact() -> Column:
     """Microseconds of ``[B, H)`` inside ``[start, min(E, end))``."""
-    return overlap_micros(_b(), _h(), F.col("start_time"), F.least(F.col("setup_end"), count_end(as_of)))
+    return _overlap(_b(), _h(), _s(), F.least(_e(), _end()))
 
 
-def off_minutes_reference(as_of: datetime) -> Column:
+def off_minutes_reference() -> Column:
     """Off minutes of a job-0 period in the hour; may be negative before clamping.
 
     Minutes from the period's start to H when under 60 (so a period inside
     one hour counts to the hour's end), otherwise minutes from B to its end,
     at most 60.
     """
-    since_start = minute_boundaries(F.col("start_time"), _h())
-    return F.when(since_start < 60, since_start).otherwise(
-        F.least(F.lit(60).cast("long"), minute_boundaries(_b(), count_end(as_of))))
+    since_start = _dm(_s(), _h())
+    return F.when(since_start < 60, since_start).otherwise(F.least(F.lit(60).cast("long"), _dm(_b(), _end())))
+
+
+def off_micros_exact() -> Column:
+    return _overlap(_b(), _h(), _s(), _end())
+
+
+def since_start_minutes() -> Column:
+    """Minute boundaries from the run's start to the hour's end."""
+    return _dm(_s(), _h())
 
 
-def off_micros_exact(as_of: datetime) -> Column:
-    return overlap_micros(_b(), _h(), F.col("start_time"), count_end(as_of))
+def run_length_minutes() -> Column:
+    """Minute boundaries from the run's start to its finish (NULL while open)."""
+    return _dm(_s(), _f())
 
 
 def micros_to_minutes(us: Column) -> Column:
@@ -131,7 +200,8 @@ def setup_end_all_breaks() -> tuple[Column, Column]:
     Starting from ``N``, the end becomes ``N`` plus the durations of all
     breaks starting in ``[start, end]`` until it no longer changes.  The
     included breaks only grow, so as many steps as there are breaks reach
-    the fixed point.  Returns the end and the number of breaks summed.
+    the fixed point.  Returns the end and the number of breaks summed (the
+    count reads column ``setup_end``, so add the end first).
     """
     step = ("aggregate(filter(breaks, b -> b.break_start between start_time and e), 0, "
             "(acc, b) -> acc + b.duration_minutes)")

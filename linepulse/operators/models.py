@@ -55,10 +55,10 @@ def planned_hour_features(runs: DataFrame, plan: DataFrame, first: datetime | No
     rates = plan.groupBy("job").agg(F.avg(bottles_per_hour_milli().cast("double")).alias("bph_milli"))
     r = distinct_runs(runs).join(rates, "job", "left")
     h = expand_to_hours(r, first=first, last=last)
-    run_us = M.running_micros_exact(as_of)
-    setup_end = F.timestamp_add("MINUTE", F.col("setup_time"), F.col("start_time"))
-    setup_us = M.overlap_micros(F.timestamp_add("HOUR", F.lit(-1), F.col("hour_end")), F.col("hour_end"),
-                                F.col("start_time"), F.least(setup_end, M.count_end(as_of)))
+    h = h.withColumn("setup_end", F.timestamp_add("MINUTE", F.col("setup_time"), F.col("start_time")))
+    h = M.with_setup_micros(M.with_time_micros(h, as_of))
+    run_us = M.running_micros_exact()
+    setup_us = M.setup_micros_exact()
     minutes = lambda c: c / float(US_PER_MINUTE)
     return h.groupBy("line", "hour_end").agg(
         F.coalesce(F.sum(F.when(~is_off(), minutes(run_us))), F.lit(0.0)).alias("prod_minutes"),

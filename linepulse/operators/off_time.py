@@ -12,7 +12,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linepulse.functions.timecalc import minute_boundaries
 from linepulse.operators import minutes as M
 from linepulse.operators.calendar import window_hours
 from linepulse.operators.counters import counter_hours
@@ -30,19 +29,19 @@ def off_minutes(runs: DataFrame, counters: DataFrame, as_of: datetime, rule: str
     """
     check_rule(rule)
     pairs = off_hours(runs, counters, horizon_hours).where(F.col("start_time").isNotNull())
+    pairs = M.with_time_micros(pairs, as_of)
     base = ["line", "hour_end", "start_time", "finish_time"]
     if rule == "exact":
-        return pairs.select(*base, M.micros_to_minutes(M.off_micros_exact(as_of)).alias("off_minutes"))
-    return pairs.select(
-        *base, M.off_minutes_reference(as_of).alias("off_minutes"),
-        minute_boundaries(F.col("start_time"), F.col("finish_time")).alias("total_off"),
-        minute_boundaries(F.col("start_time"), F.col("hour_end")).alias("since_start"))
+        return pairs.select(*base, M.micros_to_minutes(M.off_micros_exact()).alias("off_minutes"))
+    return pairs.select(*base, M.off_minutes_reference().alias("off_minutes"),
+                        M.run_length_minutes().alias("total_off"), M.since_start_minutes().alias("since_start"))
 
 
 def _hourly(pairs: DataFrame, keys: list[str], as_of: datetime) -> DataFrame:
     has_period = F.col("start_time").isNotNull()
-    minutes = F.when(has_period, F.greatest(M.off_minutes_reference(as_of), F.lit(0).cast("long")))
-    since = F.when(has_period, minute_boundaries(F.col("start_time"), F.col("hour_end")))
+    pairs = M.with_time_micros(pairs, as_of)
+    minutes = F.when(has_period, F.greatest(M.off_minutes_reference(), F.lit(0).cast("long")))
+    since = F.when(has_period, M.since_start_minutes())
     return pairs.groupBy(*keys).agg(
         F.coalesce(F.sum(minutes), F.lit(0).cast("long")).alias("off_minutes"),
         F.count(F.col("start_time")).alias("periods"),

@@ -61,17 +61,16 @@ def run_hour_facts(tables: PlantTables, span: ReportSpan, rule: str = "reference
     joined = expanded.join(hours, ["line", "hour_end"])
     breaks = window_break_lists(tables.break_calendar, span)
     joined = joined.join(F.broadcast(breaks), ["shift_date", "shift"], "left")
-    joined = joined.withColumn("setup_end", M.setup_end())
+    joined = M.with_setup_micros(M.with_time_micros(joined.withColumn("setup_end", M.setup_end()), as_of))
     if rule == "reference":
-        facts = {"run_min": M.running_minutes_reference(as_of),
+        facts = {"run_min": M.running_minutes_reference(),
                  "setup_num": M.setup_seconds_reference(),
-                 "off_num": M.off_minutes_reference(as_of)}
+                 "off_num": M.off_minutes_reference()}
     else:
-        facts = {"run_min": M.micros_to_minutes(M.running_micros_exact(as_of)),
-                 "run_us": M.running_micros_exact(as_of),
-                 "setup_num": M.setup_micros_exact(as_of),
-                 "off_num": M.off_micros_exact(as_of)}
-    return joined.withColumns(facts)
+        facts = {"run_us": M.running_micros_exact(),
+                 "setup_num": M.setup_micros_exact(),
+                 "off_num": M.off_micros_exact()}
+    return M.drop_micros(joined.withColumns(facts))
 
 
 def _planned(c: Column) -> Column:

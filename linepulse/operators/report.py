@@ -108,28 +108,37 @@ def _cell(text: Column) -> Column:
     return F.concat(F.lit("<td>"), text, F.lit("</td>"))
 
 
-def report_documents(rounded: DataFrame, matrix: DataFrame, totals: DataFrame, time_log: DataFrame,
-                     shift_calendar: DataFrame, prefix: str = DEFAULT_EVENT_PREFIX) -> DataFrame:
-    """One HTML report per window: subject, matrix, time log with event links, footer.
+def window_summary(rounded: DataFrame) -> DataFrame:
+    """Per window in one aggregation: totals, and its hours in time order with their shown values.
 
-    The matrix section is built from the window's hour labels and eleven
-    metric rows; the time log section is left out when the window has no
-    entries.  All free text is HTML-escaped; event links become anchors.
+    The hour array is as long as the window has hours, so it is bounded by
+    the calendar.
     """
-    labels = hour_position(rounded).groupBy(*WINDOW_KEY).agg(
-        F.sort_array(F.collect_list(F.struct("position", "label"))).alias("labels"))
+    cells = F.struct("hour_end", "label", *[F.col(c).cast("long").alias(c) for _, c in MATRIX_ROWS])
+    return rounded.groupBy(*WINDOW_KEY).agg(
+        F.count(F.lit(1)).alias("hours"),
+        *[F.sum(F.coalesce(F.col(c), F.lit(0).cast("long"))).alias(c) for c in TOTAL_COLUMNS],
+        F.sort_array(F.collect_list(cells)).alias("hour_rows"))
+
+
+def _value_cell(field: str):
+    return lambda x: _cell(F.coalesce(x[field].cast("string"), F.lit("")))
+
+
+def _matrix_html() -> Column:
+    rows = F.col("hour_rows")
     header = F.concat(F.lit("<tr><th>Hours</th>"), F.array_join(F.transform(
-        F.col("labels"), lambda x: F.concat(F.lit("<th>"), x["label"], F.lit("</th>"))), ""),
-        F.lit("<th>Sum</th></tr>"))
-    values = F.array_join(F.transform(
-        F.array(*[F.col(f"h{i}") for i in range(MATRIX_POSITIONS)]),
-        lambda v: F.when(v.isNull(), F.lit("")).otherwise(_cell(v.cast("string")))), "")
-    row_html = F.concat(F.lit("<tr><th>"), F.col("metric"), F.lit("</th>"), values,
-                        _cell(F.coalesce(F.col("sum").cast("string"), F.lit(""))), F.lit("</tr>"))
-    rows = matrix.select(*WINDOW_KEY, "metric_order", row_html.alias("row_html")).groupBy(*WINDOW_KEY).agg(
-        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("metric_order", "row_html"))),
-                                 lambda x: x["row_html"]), "").alias("matrix_rows"))
+        rows, lambda x: F.concat(F.lit("<th>"), x["label"], F.lit("</th>"))), ""), F.lit("<th>Sum</th></tr>"))
+    body = []
+    for label, col in MATRIX_ROWS:
+        values = F.array_join(F.transform(rows, _value_cell(col)), "")
+        total = F.lit("") if col == "sch_bpm" else F.col(col).cast("string")
+        body.append(F.concat(F.lit(f"<tr><th>{label}</th>"), values, _cell(total), F.lit("</tr>")))
+    return F.concat(header, *body)
+
 
+def time_log_sections(time_log: DataFrame, prefix: str = DEFAULT_EVENT_PREFIX) -> DataFrame:
+    """Per window: the number of time-log entries and their HTML rows in report order, with event links."""
     log = time_log_report(time_log)
     links = event_links(time_log, prefix).groupBy("recid").agg(F.array_join(F.transform(
         F.sort_array(F.collect_list(F.struct("position", "url", "event_id"))),
@@ -142,13 +151,22 @@ def report_documents(rounded: DataFrame, matrix: DataFrame, totals: DataFrame, t
                           _cell(html_escape(F.col("comments"))),
                           _cell(F.coalesce(F.col("links"), F.lit(""))), F.lit("</tr>"))
     entries = log.join(links, "recid", "left").select(*WINDOW_KEY, "seq", entry_html.alias("entry_html"))
-    log_html = entries.groupBy(*WINDOW_KEY).agg(F.array_join(F.transform(
+    return entries.groupBy(*WINDOW_KEY).agg(F.array_join(F.transform(
         F.sort_array(F.collect_list(F.struct("seq", "entry_html"))), lambda x: x["entry_html"]), "")
-        .alias("log_rows"), F.count(F.lit(1)).alias("log_count"))
+        .alias("log_rows"), F.count(F.lit(1)).alias("log_entries"))
+
 
+def report_documents(rounded: DataFrame, time_log: DataFrame, shift_calendar: DataFrame,
+                     prefix: str = DEFAULT_EVENT_PREFIX) -> DataFrame:
+    """One HTML report per window with its totals: subject, matrix, time log with event links, footer.
+
+    The matrix comes from the window's hours in time order; the time log
+    section is left out when the window has no entries.  All free text is
+    HTML-escaped; event links become anchors.
+    """
+    summary = window_summary(rounded)
     starts = F.broadcast(window_starts(shift_calendar))
-    docs = (totals.join(labels, WINDOW_KEY).join(rows, WINDOW_KEY).join(log_html, WINDOW_KEY, "left")
-            .join(starts, "shift", "left"))
+    docs = summary.join(time_log_sections(time_log, prefix), WINDOW_KEY, "left").join(starts, "shift", "left")
     start = add_minutes(date_start(F.col("shift_date")), F.col("start_minute"))
     subject = F.concat(F.lit("Filler summary report for line "), html_escape(F.col("line")),
                        F.lit(", shift "), F.col("shift").cast("string"), F.lit(" starting "),
@@ -161,11 +179,12 @@ def report_documents(rounded: DataFrame, matrix: DataFrame, totals: DataFrame, t
         F.col("log_rows"), F.lit("</table>")))
     document = F.concat(
         F.lit("<html><head><title>"), subject, F.lit("</title></head><body><h2>"), subject, F.lit("</h2>"),
-        F.lit("<b>Line "), html_escape(F.col("line")), F.lit(":</b><table border='1'>"), header,
-        F.col("matrix_rows"), F.lit("</table>"), totals_html, log_section,
+        F.lit("<b>Line "), html_escape(F.col("line")), F.lit(":</b><table border='1'>"), _matrix_html(),
+        F.lit("</table>"), totals_html, log_section,
         F.lit("<p>" + REPORT_FOOTER + "</p></body></html>"))
-    return docs.select(*WINDOW_KEY, subject.alias("subject"), document.alias("document"),
-                       F.coalesce(F.col("log_count"), F.lit(0).cast("long")).alias("log_entries"))
+    return docs.select(*WINDOW_KEY, "hours", *TOTAL_COLUMNS,
+                       F.coalesce(F.col("log_entries"), F.lit(0).cast("long")).alias("log_entries"),
+                       subject.alias("subject"), document.alias("document"))
 
 
 def log_entry_counts(time_log: DataFrame) -> DataFrame:

@@ -94,25 +94,18 @@ def shift_matrix(spark: SparkSession, location: str, span: ReportSpan = REPORTIN
 
 
 def documents_of(tables: PlantTables, span: ReportSpan) -> DataFrame:
-    rounded = rounded_of(tables, span)
-    totals = R.shift_totals(rounded)
-    return R.report_documents(rounded, R.shift_matrix(rounded), totals, tables.time_log,
-                              tables.shift_calendar)
+    return R.report_documents(rounded_of(tables, span), tables.time_log, tables.shift_calendar)
 
 
 def report_documents(spark: SparkSession, location: str, span: ReportSpan = REPORTING_PERIOD) -> DataFrame:
     """One finished HTML report per line and shift."""
-    return documents_of(load_plant_tables(spark, location), span)
+    return documents_of(load_plant_tables(spark, location), span).select(
+        "line", "shift_date", "shift", "subject", "document")
 
 
 def shift_reports_of(tables: PlantTables, span: ReportSpan) -> DataFrame:
-    """Totals, log entry count and document of every line and shift with report hours."""
-    rounded = rounded_of(tables, span)
-    totals = R.shift_totals(rounded)
-    docs = R.report_documents(rounded, R.shift_matrix(rounded), totals, tables.time_log,
-                              tables.shift_calendar)
-    return totals.join(docs.select(*R.WINDOW_KEY, "log_entries", "document"), R.WINDOW_KEY, "left").select(
-        *SHIFT_REPORT_COLUMNS)
+    """Totals, log entry count and document of every line and shift with report hours (one pass)."""
+    return documents_of(tables, span).select(*SHIFT_REPORT_COLUMNS)
 
 
 def shift_report_schema():
@@ -319,17 +312,17 @@ def job_hours(spark: SparkSession, location: str) -> DataFrame:
 def running_minutes(spark: SparkSession, location: str, span: ReportSpan = REPORTING_PERIOD) -> DataFrame:
     """Minutes of each counter hour credited to each run, boundary rule."""
     t = load_plant_tables(spark, location)
-    return expand_job_hours(t.job_runs, t.hourly_counters).select(
-        "job", "line", "start_time", "finish_time", "hour_end",
-        M.running_minutes_reference(span.as_of).alias("running_minutes"))
+    j = M.with_time_micros(expand_job_hours(t.job_runs, t.hourly_counters), span.as_of)
+    return j.select("job", "line", "start_time", "finish_time", "hour_end",
+                    M.running_minutes_reference().alias("running_minutes"))
 
 
 def running_minutes_exact(spark: SparkSession, location: str, span: ReportSpan = REPORTING_PERIOD) -> DataFrame:
     """Exact minutes of each counter hour during which each run was going."""
     t = load_plant_tables(spark, location)
-    return expand_job_hours(t.job_runs, t.hourly_counters).select(
-        "job", "line", "start_time", "finish_time", "hour_end",
-        M.micros_to_minutes(M.running_micros_exact(span.as_of)).alias("running_minutes"))
+    j = M.with_time_micros(expand_job_hours(t.job_runs, t.hourly_counters), span.as_of)
+    return j.select("job", "line", "start_time", "finish_time", "hour_end",
+                    M.micros_to_minutes(M.running_micros_exact()).alias("running_minutes"))
 
 
 def window_run_hours(tables: PlantTables, span: ReportSpan) -> DataFrame:
@@ -366,6 +359,7 @@ def setup_end_all_breaks(spark: SparkSession, location: str, span: ReportSpan =
 def setup_minutes(spark: SparkSession, location: str, span: ReportSpan = REPORTING_PERIOD) -> DataFrame:
     """Planned setup minutes of each run in each window counter hour, boundary rule."""
     j = window_run_hours(load_plant_tables(spark, location), span)
+    j = M.with_setup_micros(M.with_time_micros(j, span.as_of))
     return j.select("job", "line", "start_time", "hour_end", "setup_end",
                     (M.setup_seconds_reference() / 60.0).alias("setup_minutes"))
 
@@ -373,8 +367,9 @@ def setup_minutes(spark: SparkSession, location: str, span: ReportSpan = REPORTI
 def setup_minutes_exact(spark: SparkSession, location: str, span: ReportSpan = REPORTING_PERIOD) -> DataFrame:
     """Exact planned setup minutes of each run in each window counter hour."""
     j = window_run_hours(load_plant_tables(spark, location), span)
+    j = M.with_setup_micros(M.with_time_micros(j, span.as_of))
     return j.select("job", "line", "start_time", "hour_end", "setup_end",
-                    M.micros_to_minutes(M.setup_micros_exact(span.as_of)).alias("setup_minutes"))
+                    M.micros_to_minutes(M.setup_micros_exact()).alias("setup_minutes"))
 
 
 def job_hour_credit(spark: SparkSession, location: str, span: ReportSpan = REPORTING_PERIOD) -> DataFrame:
@@ -384,7 +379,7 @@ def job_hour_credit(spark: SparkSession, location: str, span: ReportSpan = REPOR
     runs = J.distinct_runs(t.job_runs).where(~J.is_off()).join(planned, "job", "left_semi")
     expanded = expand_to_hours(runs, first=span.first_hour_end, last=span.last_hour_end)
     j = expanded.join(K.counter_hours(t.hourly_counters), ["line", "hour_end"])
-    j = j.withColumn("running_minutes", M.running_minutes_reference(span.as_of))
+    j = M.with_time_micros(j, span.as_of).withColumn("running_minutes", M.running_minutes_reference())
     return j.groupBy("job").agg(
         F.count_distinct(F.struct(*J.RUN_COLUMNS)).alias("runs"),
         F.count_distinct("line", "hour_end").alias("hours"),

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,12 +19,13 @@ def table_path(location: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, name: str, location: str) -> DataFrame:
-    """Scan one plant table stored as Parquet under ``location``.
+    """Scan one plant table stored as Parquet under ``location``, with its declared schema.
 
-    Only the declared columns are selected, so Catalyst prunes the scan to
-    what a query uses and pushes its filters into the Parquet reader.
+    The schema is given to the reader, so no file footer is read to plan the
+    query; Catalyst prunes the scan to the columns a query uses and pushes
+    its filters into the Parquet reader.
     """
-    return conform(spark.read.parquet(table_path(location, name)), SCHEMAS[name])
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(location, name))
 
 
 def read_jdbc_table(spark: SparkSession, name: str, url: str, table: str | None = None,
@@ -45,22 +44,41 @@ def read_jdbc_table(spark: SparkSession, name: str, url: str, table: str | None
     return conform(reader.load(), SCHEMAS[name])
 
 
-@dataclass(frozen=True)
 class PlantTables:
-    job_runs: DataFrame
-    job_plan: DataFrame
-    hourly_counters: DataFrame
-    print_log: DataFrame
-    time_log: DataFrame
-    shift_calendar: DataFrame
-    break_calendar: DataFrame
+    """The seven plant tables; each is scanned only when a query first uses it."""
+
+    def __init__(self, job_runs=None, job_plan=None, hourly_counters=None, print_log=None, time_log=None,
+                 shift_calendar=None, break_calendar=None, *, spark: SparkSession | None = None,
+                 location: str | None = None) -> None:
+        self._spark, self._location = spark, location
+        self._tables: dict[str, DataFrame] = {}
+        given = dict(job_runs=job_runs, job_plan=job_plan, hourly_counters=hourly_counters, print_log=print_log,
+                     time_log=time_log, shift_calendar=shift_calendar, break_calendar=break_calendar)
+        self._tables.update({k: v for k, v in given.items() if v is not None})
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            if self._spark is None:
+                raise KeyError(f"table {name} was not given")
+            self._tables[name] = read_table(self._spark, name, self._location)
+        return self._tables[name]
+
+    job_runs = property(lambda self: self.table("job_runs"))
+    job_plan = property(lambda self: self.table("job_plan"))
+    hourly_counters = property(lambda self: self.table("hourly_counters"))
+    print_log = property(lambda self: self.table("print_log"))
+    time_log = property(lambda self: self.table("time_log"))
+    shift_calendar = property(lambda self: self.table("shift_calendar"))
+    break_calendar = property(lambda self: self.table("break_calendar"))
 
     def replace(self, **tables: DataFrame) -> "PlantTables":
-        values = {name: getattr(self, name) for name in SCHEMAS}
-        values.update(tables)
-        return PlantTables(**values)
+        """The same tables with some replaced."""
+        out = PlantTables(spark=self._spark, location=self._location)
+        out._tables.update(self._tables)
+        out._tables.update(tables)
+        return out
 
 
 def load_plant_tables(spark: SparkSession, location: str) -> PlantTables:
-    """All seven plant tables under ``location``; nothing is read until a query runs."""
-    return PlantTables(**{name: read_table(spark, name, location) for name in SCHEMAS})
+    """The plant tables under ``location``; each is scanned when a query first uses it."""
+    return PlantTables(spark=spark, location=location)
