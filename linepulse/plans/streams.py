@@ -4,7 +4,9 @@ Each job reads one table as a stream, runs until every available file is
 processed (``availableNow``), and returns its output table as read back.
 The checkpoint and output live in a fresh folder under the shared
 checkpoint folder unless ``root`` names one; with the same ``root`` a rerun
-resumes from the checkpoint and processes only new files.
+resumes from the checkpoint and processes only new files.  The streamed
+table is the ``<name>.parquet`` file under ``location`` unless ``source``
+names a folder whose Parquet files arrive over time.
 """
 
 from __future__ import annotations
@@ -38,42 +40,42 @@ def _read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFr
 
 
 def streaming_warehouse_hourly(spark: SparkSession, location: str, root: str | None = None,
-                               single_file: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
+                               source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Hourly warehouse counts kept up to date from label prints read as a stream."""
     root = root or run_dir(spark, "warehouse-stream")
-    prints = S.read_stream(spark, "print_log", location, single_file, max_files_per_trigger)
+    prints = S.read_stream(spark, "print_log", source or location, source is None, max_files_per_trigger)
     S._run(S.warehouse_stream(prints, f"{root}/warehouse", f"{root}/checkpoint"))
     return _read_or_empty(spark, f"{root}/warehouse", WAREHOUSE_SCHEMA)
 
 
 def streaming_counter_upsert(spark: SparkSession, location: str, root: str | None = None,
-                             single_file: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
+                             source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Counter rows from a stream merged into one row per line and hour, latest stamp winning."""
     root = root or run_dir(spark, "counter-stream")
-    counters = S.read_stream(spark, "hourly_counters", location, single_file, max_files_per_trigger)
+    counters = S.read_stream(spark, "hourly_counters", source or location, source is None, max_files_per_trigger)
     S._run(S.counter_upsert_stream(counters, f"{root}/counters", f"{root}/checkpoint"))
     return _read_or_empty(spark, f"{root}/counters", COUNTER_TABLE_SCHEMA)
 
 
 def streaming_missing_hour_alerts(spark: SparkSession, location: str, span: ReportSpan = REPORTING_PERIOD,
-                                  root: str | None = None, single_file: bool = True,
+                                  root: str | None = None, source: str | None = None,
                                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Missing counter hours of each shift window, reported once it is two hours past its end."""
     root = root or run_dir(spark, "missing-hour-stream")
     tables = load_plant_tables(spark, location)
-    counters = S.read_stream(spark, "hourly_counters", location, single_file, max_files_per_trigger)
+    counters = S.read_stream(spark, "hourly_counters", source or location, source is None, max_files_per_trigger)
     S._run(S.missing_hour_alerts_stream(counters, tables.shift_calendar, span, root, f"{root}/checkpoint"))
     return _read_or_empty(spark, f"{root}/alerts", ALERT_SCHEMA)
 
 
 def incremental_shift_reports(spark: SparkSession, location: str, span: ReportSpan = REPORTING_PERIOD,
-                              root: str | None = None, single_file: bool = True,
+                              root: str | None = None, source: str | None = None,
                               max_files_per_trigger: int | None = None,
                               delay_hours: int = REPORT_DELAY_HOURS) -> DataFrame:
     """Each line and shift reported once, after the delay has passed, from counters read as a stream."""
     root = root or run_dir(spark, "shift-report-stream")
     tables = load_plant_tables(spark, location)
-    counters = S.read_stream(spark, "hourly_counters", location, single_file, max_files_per_trigger)
+    counters = S.read_stream(spark, "hourly_counters", source or location, source is None, max_files_per_trigger)
     S._run(S.shift_report_stream(counters, tables, span, root, f"{root}/reports", f"{root}/checkpoint",
                                  delay_hours))
     reports = _read_or_empty(spark, f"{root}/reports", shift_report_schema())
