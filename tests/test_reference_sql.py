@@ -4,7 +4,7 @@ import pytest
 
 from linepulse.plans import reporting
 from linepulse.plans.reference_sql import reference_sql, statement_names
-from oracle import assert_same
+from duckdb_check import assert_same
 
 JOBS = {name: getattr(reporting, name) for name in statement_names() if hasattr(reporting, name)}
 
