@@ -151,8 +151,10 @@ def late_print_windows(tables: PlantTables, span: ReportSpan, lag_hours: int = R
     """Shift windows that received a print after their report was due (window end plus the lag)."""
     grid = C.shift_grid(tables.shift_calendar, span).select("shift_date", "shift", "window_end")
     owned = C.window_hours(tables.shift_calendar, span).join(grid, ["shift_date", "shift"])
-    prints = tables.print_log.select(F.rtrim("line").alias("line"), W.print_hour_end().alias("hour_end"),
-                                     "logged_at")
+    first, last = C.report_hours_range(span)
+    in_span = (F.col("man_t_stamp") >= F.timestamp_add("HOUR", F.lit(-1), first)) & (F.col("man_t_stamp") < last)
+    prints = tables.print_log.where(in_span).select(F.rtrim("line").alias("line"),
+                                                    W.print_hour_end().alias("hour_end"), "logged_at")
     late = prints.join(F.broadcast(owned), "hour_end").where(
         F.col("logged_at") > F.timestamp_add("HOUR", F.lit(lag_hours), F.col("window_end")))
     return late.select("line", "shift_date", "shift").distinct()

@@ -18,7 +18,7 @@ from pyspark.sql.types import DateType, IntegerType, LongType, StringType, Struc
 from linepulse.params import ReportSpan
 from linepulse.plans.config import REPORT_DELAY_HOURS, REPORTING_PERIOD
 from linepulse.plans.reporting import shift_report_schema
-from linepulse.session import run_dir
+from linepulse.session import run_dir, shared_dir
 from linepulse.sources.sinks import read_partitioned
 from linepulse.sources.tables import load_plant_tables
 from linepulse.streaming import jobs as S
@@ -42,6 +42,7 @@ def _read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFr
 def streaming_warehouse_hourly(spark: SparkSession, location: str, root: str | None = None,
                                source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Hourly warehouse counts kept up to date from label prints read as a stream."""
+    shared_dir(spark)
     root = root or run_dir(spark, "warehouse-stream")
     prints = S.read_stream(spark, "print_log", source or location, source is None, max_files_per_trigger)
     S._run(S.warehouse_stream(prints, f"{root}/warehouse", f"{root}/checkpoint"))
@@ -51,6 +52,7 @@ def streaming_warehouse_hourly(spark: SparkSession, location: str, root: str | N
 def streaming_counter_upsert(spark: SparkSession, location: str, root: str | None = None,
                              source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Counter rows from a stream merged into one row per line and hour, latest stamp winning."""
+    shared_dir(spark)
     root = root or run_dir(spark, "counter-stream")
     counters = S.read_stream(spark, "hourly_counters", source or location, source is None, max_files_per_trigger)
     S._run(S.counter_upsert_stream(counters, f"{root}/counters", f"{root}/checkpoint"))
@@ -61,6 +63,7 @@ def streaming_missing_hour_alerts(spark: SparkSession, location: str, span: Repo
                                   root: str | None = None, source: str | None = None,
                                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Missing counter hours of each shift window, reported once it is two hours past its end."""
+    shared_dir(spark)
     root = root or run_dir(spark, "missing-hour-stream")
     tables = load_plant_tables(spark, location)
     counters = S.read_stream(spark, "hourly_counters", source or location, source is None, max_files_per_trigger)
@@ -73,6 +76,7 @@ def incremental_shift_reports(spark: SparkSession, location: str, span: ReportSp
                               max_files_per_trigger: int | None = None,
                               delay_hours: int = REPORT_DELAY_HOURS) -> DataFrame:
     """Each line and shift reported once, after the delay has passed, from counters read as a stream."""
+    shared_dir(spark)
     root = root or run_dir(spark, "shift-report-stream")
     tables = load_plant_tables(spark, location)
     counters = S.read_stream(spark, "hourly_counters", source or location, source is None, max_files_per_trigger)
