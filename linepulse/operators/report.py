@@ -190,3 +190,34 @@ def report_documents(rounded: DataFrame, time_log: DataFrame, shift_calendar: Da
 def log_entry_counts(time_log: DataFrame) -> DataFrame:
     """Per window, the number of time-log entries of its line, date and shift."""
     return parse_time_log(time_log).groupBy(*WINDOW_KEY).agg(F.count(F.lit(1)).alias("log_entries"))
+
+
+def shift_oee(rounded: DataFrame, kept_rejects: DataFrame) -> DataFrame:
+    """Overall equipment effectiveness per window, from the whole-number values the report shows.
+
+    Per hour, planned time is 60 minutes less the break and off minutes;
+    running time is the counters' running minutes, kept within 0 and the
+    planned time; ideal bottles are the scheduled rate times that running
+    time.  Per window: availability is running over planned time,
+    performance is bottles filled over ideal bottles, quality is good
+    (filled less rejected) over filled bottles, and ``oee`` is their product.
+    All sums are of whole numbers; a ratio with nothing to divide by is NULL.
+    ``kept_rejects`` holds ``(line, hour_end, cnt_rej)`` of the kept counter rows.
+    """
+    zero = F.lit(0).cast("long")
+    h = rounded.join(kept_rejects, ["line", "hour_end"], "left")
+    planned = F.greatest(F.lit(60).cast("long") - F.col("break") - F.col("off"), zero)
+    running = F.least(F.greatest(F.col("running"), zero), planned)
+    h = h.select(*WINDOW_KEY, planned.alias("planned"), running.alias("run"),
+                 (F.col("sch_bpm") * running).alias("ideal"), F.col("filler").alias("cnt"), "cnt_rej")
+    g = h.groupBy(*WINDOW_KEY).agg(
+        F.count(F.lit(1)).alias("hours"), F.sum("planned").alias("planned_minutes"),
+        F.sum("run").alias("running_minutes"), F.sum("ideal").alias("ideal_bottles"),
+        F.sum("cnt").alias("filled"), F.sum("cnt_rej").alias("rejected"))
+    ratio = lambda num, den: F.when(den > 0, num.cast("double") / den.cast("double"))
+    g = g.withColumns({
+        "availability": ratio(F.col("running_minutes"), F.col("planned_minutes")),
+        "performance": ratio(F.col("filled"), F.col("ideal_bottles")),
+        "quality": ratio(F.col("filled") - F.coalesce(F.col("rejected"), zero), F.col("filled")),
+    })
+    return g.withColumn("oee", F.col("availability") * F.col("performance") * F.col("quality"))

@@ -18,6 +18,7 @@ HERE = Path(__file__).parent
 DEPENDS = {
     "rounded_hours": ["hourly_report"],
     "hour_position": ["hourly_report"],
+    "shift_oee": ["hourly_report", "rounded_hours"],
     "shift_totals": ["hourly_report", "rounded_hours"],
     "shift_matrix": ["hourly_report", "rounded_hours"],
     "daily_line_totals": ["hourly_report", "rounded_hours", "shift_totals"],

@@ -193,6 +193,15 @@ def daily_line_totals(spark: SparkSession, location: str, span: ReportSpan = REP
                                                *[F.sum(c).alias(c) for c in cols])
 
 
+def shift_oee(spark: SparkSession, location: str, span: ReportSpan = REPORTING_PERIOD) -> DataFrame:
+    """Per line and shift: availability, performance, quality and overall equipment effectiveness."""
+    t = load_plant_tables(spark, location)
+    rejects = K.kept_counters(t.hourly_counters, ["cnt_rej"]).select("line", "hour_end", "cnt_rej")
+    return R.shift_oee(rounded_of(t, span), rejects).select(
+        "line", "shift_date", "shift", "hours", "planned_minutes", "running_minutes", "ideal_bottles", "filled",
+        "rejected", "availability", "performance", "quality", "oee")
+
+
 def line_attainment(spark: SparkSession, location: str, span: ReportSpan = REPORTING_PERIOD) -> DataFrame:
     """Per line over the period: scheduled and warehouse bottles and the share achieved."""
     t = totals_of(load_plant_tables(spark, location), span)
