@@ -20,15 +20,11 @@ def distinct_prints(print_log: DataFrame) -> DataFrame:
 def reprinted_labels(print_log: DataFrame) -> DataFrame:
     """Labels printed under two or more print ids, with their lines, span and quantity.
 
-    Replays of a print share its label, so one hash partitioning by label
-    serves both the removal of replays and the per-label aggregation: a
-    single shuffle of the prints.
+    Replays are removed by ``print_id`` first and the labels then aggregate
+    with map-side partial sums, so even a label printed a great many times
+    never sends its rows to one task; the line list is bounded by the lines.
     """
-    by_label = print_log.select("label", "print_id", F.rtrim("line").alias("line"), "man_t_stamp",
-                                "erp_quantity").repartition("label")
-    p = by_label.groupBy("label", "print_id").agg(
-        F.max("line").alias("line"), F.max("man_t_stamp").alias("man_t_stamp"),
-        F.max("erp_quantity").alias("erp_quantity"))
+    p = distinct_prints(print_log)
     g = p.groupBy("label").agg(
         F.count(F.lit(1)).alias("prints"), F.sort_array(F.collect_set("line")).alias("lines"),
         F.min("man_t_stamp").alias("first_print"), F.max("man_t_stamp").alias("last_print"),

@@ -79,11 +79,14 @@ def ingest_print_log(spark: SparkSession, location: str, output: str | None = No
     """Store one row per print id with its hour, reprint flag and arrival delay, partitioned by date."""
     out = _out(spark, output, "ingest-print-log")
     p = load_plant_tables(spark, location).print_log.dropDuplicates(["print_id"])
-    first = Window.partitionBy("label").orderBy("man_t_stamp", "print_id")
+    # The first print of each label, by stamp then id; joined back on the label, a label printed
+    # very often is a skewed key on the large side only, which adaptive execution splits.
+    first = p.groupBy("label").agg(F.min(F.struct("man_t_stamp", "print_id")).alias("first"))
+    p = p.join(first, "label")
     p = p.select(
         "print_id", F.rtrim("line").alias("line"), "man_t_stamp", print_hour_end().alias("hour_end"),
         "erp_quantity", "label", "printer", "logged_at",
-        (F.row_number().over(first) > 1).alias("is_reprint"),
+        (F.struct("man_t_stamp", "print_id") != F.col("first")).alias("is_reprint"),
         F.timestamp_diff("SECOND", F.col("man_t_stamp"), F.col("logged_at")).alias("delay_seconds"))
     write_table(p.withColumn("hour_date", F.to_date("hour_end")), f"{out}/prints", ["hour_date"])
     return spark.read.parquet(f"{out}/prints").drop("hour_date")

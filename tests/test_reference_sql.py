@@ -2,11 +2,16 @@
 
 import pytest
 
-from linepulse.plans import reporting
+from linepulse.plans import analysis, ingest, reporting
 from linepulse.plans.reference_sql import reference_sql, statement_names
 from duckdb_check import assert_same
 
-JOBS = {name: getattr(reporting, name) for name in statement_names() if hasattr(reporting, name)}
+MODULES = [reporting, analysis, ingest]
+JOBS = {name: getattr(m, name) for name in statement_names() for m in MODULES if hasattr(m, name)}
+
+
+def test_every_statement_has_a_job():
+    assert set(statement_names()) == set(JOBS)
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
