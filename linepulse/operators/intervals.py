@@ -37,6 +37,18 @@ def touched_hours(horizon_hours: int = OPEN_RUN_HORIZON_HOURS, first: datetime |
     return F.when(reversed_run, F.array().cast("array<timestamp_ntz>")).otherwise(hour_sequence(lo, hi))
 
 
+def touching_span(first: datetime, last: datetime, horizon_hours: int = OPEN_RUN_HORIZON_HOURS) -> Column:
+    """Runs that can touch an hour end in ``[first, last]`` (both whole hours).
+
+    A run touches hour ends from ``floor_hour(start) + 1h`` to
+    ``floor_hour(match end) + 1h``, so it reaches the span exactly when it
+    starts before ``last`` and its matching end is no earlier than
+    ``first - 1h``.  The bound on the start reaches the Parquet scan.
+    """
+    return ((F.col("start_time") < ntz(last))
+            & (match_end(horizon_hours) >= F.timestamp_add("HOUR", F.lit(-1), ntz(first))))
+
+
 def expand_to_hours(runs: DataFrame, horizon_hours: int = OPEN_RUN_HORIZON_HOURS,
                     first: datetime | None = None, last: datetime | None = None) -> DataFrame:
     """One row per run and touched hour end (before matching counter rows)."""

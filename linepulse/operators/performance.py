@@ -25,7 +25,7 @@ from linepulse.operators import minutes as M
 from linepulse.operators.calendar import window_break_lists, window_hours
 from linepulse.operators.counters import (actual_rate, kept_counters, minute_columns,
                                           running_from_counters)
-from linepulse.operators.intervals import expand_to_hours
+from linepulse.operators.intervals import expand_to_hours, touching_span
 from linepulse.operators.runs import distinct_runs, is_off, plan_summary
 from linepulse.operators.warehouse import attach_warehouse, warehouse_hourly
 from linepulse.params import OPEN_RUN_HORIZON_HOURS, ReportSpan, check_rule
@@ -55,7 +55,8 @@ def run_hour_facts(tables: PlantTables, span: ReportSpan, rule: str = "reference
     """
     check_rule(rule)
     as_of = span.as_of
-    runs = distinct_runs(tables.job_runs).join(plan_summary(tables.job_plan), "job", "left")
+    in_span = tables.job_runs.where(touching_span(span.first_hour_end, span.last_hour_end, horizon_hours))
+    runs = distinct_runs(in_span).join(plan_summary(tables.job_plan), "job", "left")
     expanded = expand_to_hours(runs, horizon_hours, span.first_hour_end, span.last_hour_end)
     hours = hours if hours is not None else report_counter_hours(tables, span)
     joined = expanded.join(hours, ["line", "hour_end"])

@@ -94,7 +94,8 @@ def shift_matrix(spark: SparkSession, location: str, span: ReportSpan = REPORTIN
 
 
 def documents_of(tables: PlantTables, span: ReportSpan) -> DataFrame:
-    return R.report_documents(rounded_of(tables, span), tables.time_log, tables.shift_calendar)
+    entries = tables.time_log.where(F.col("transdate").between(F.lit(span.first_date), F.lit(span.last_date)))
+    return R.report_documents(rounded_of(tables, span), entries, tables.shift_calendar)
 
 
 def report_documents(spark: SparkSession, location: str, span: ReportSpan = REPORTING_PERIOD) -> DataFrame:

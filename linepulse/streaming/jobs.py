@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from linepulse.functions.timecalc import add_hours, hour_sequence, micros, ntz
+from linepulse.functions.timecalc import add_hours, hour_sequence, micros, nearest_hour, ntz
 from linepulse.operators import calendar as C
 from linepulse.operators.counters import VALUE_COLUMNS, snap_to_hour
 from linepulse.operators.warehouse import print_hour_end
@@ -119,13 +119,15 @@ def _land_batch(batch: DataFrame, root: str, batch_id: int) -> tuple[datetime |
     """Land a batch's counter hours and record its high-water mark; return the previous and new marks."""
     spark = batch.sparkSession
     hours = snap_to_hour(batch).select("line", "hour_end").distinct()
-    write_batch_partition(hours, f"{root}/hours", batch_id)
+    write_batch_partition(hours.withColumn("hour_date", F.to_date("hour_end")), f"{root}/hours", batch_id,
+                          ["hour_date"])
     marks_path = f"{root}/marks"
     earlier = None
     if table_exists(spark, marks_path):
         earlier = (spark.read.parquet(marks_path).where(F.col("batch_id") < batch_id)
                    .agg(F.max("high_water")).collect()[0][0])
-    now = hours.agg(F.max("hour_end")).collect()[0][0]
+    now = spark.read.parquet(f"{root}/hours").where(F.col("batch_id") == batch_id).agg(
+        F.max("hour_end")).collect()[0][0]
     mark = max([m for m in (earlier, now) if m is not None], default=None)
     write_batch_partition(spark.createDataFrame([(mark,)], "high_water timestamp_ntz"), marks_path, batch_id)
     return earlier, mark
@@ -161,17 +163,20 @@ def missing_hour_alerts_stream(counters: DataFrame, calendar: DataFrame, span: R
             previous, current = _land_batch(batch, root, batch_id)
             closed = newly_closed_windows(grid, previous, current, "last_hour_end", delay_hours)
             due = owner.join(F.broadcast(closed.select("shift_date", "shift")), ["shift_date", "shift"])
-            seen = (spark.read.parquet(f"{root}/hours").where(F.col("batch_id") <= batch_id)
-                    .select("line", "hour_end").distinct())
+            landed = spark.read.parquet(f"{root}/hours").where(F.col("batch_id") <= batch_id)
+            seen = landed.select("line", "hour_end").distinct()
             alerts = seen.limit(0).select("line", "hour_end", F.lit(None).cast("date").alias("shift_date"),
                                           F.lit(None).cast("int").alias("shift"))
             if current is not None:
                 # Hours of windows closing now end after the previous mark less the delay and
-                # start at most a day before that; expand each line over that range only.
+                # start at most a day before that; expand each line over that range only, and
+                # read only the landed hours of those dates.
                 lo = span.first_hour_end if previous is None else max(
                     span.first_hour_end, previous - timedelta(hours=delay_hours + 25))
                 hi = current - timedelta(hours=delay_hours)
-                lines = seen.select("line").distinct()
+                seen = (landed.where(F.col("hour_date").between(F.lit(lo.date()), F.lit(hi.date())))
+                        .select("line", "hour_end").distinct())
+                lines = landed.select("line").distinct()
                 candidates = lines.select("line", F.explode(hour_sequence(ntz(lo), ntz(hi))).alias("hour_end"))
                 alerts = (candidates.join(F.broadcast(due), "hour_end")
                           .join(seen, ["line", "hour_end"], "left_anti")
@@ -199,16 +204,23 @@ def shift_report_stream(counters: DataFrame, tables: PlantTables, span: ReportSp
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        write_batch_partition(batch, f"{root}/counters", batch_id)
-        batch = spark.read.parquet(f"{root}/counters").where(F.col("batch_id") == batch_id).drop("batch_id")
+        dated = batch.withColumn("hour_date", F.to_date(nearest_hour(F.col("t_stamp"))))
+        write_batch_partition(dated, f"{root}/counters", batch_id, ["hour_date"])
+        batch = spark.read.parquet(f"{root}/counters").where(F.col("batch_id") == batch_id)
         previous, current = _land_batch(batch, root, batch_id)
         closed = newly_closed_windows(grid, previous, current, "window_end", delay_hours)
         closed = closed.select("shift_date", "shift").checkpoint(eager=True)
-        if not closed.take(1):
+        first, last = closed.agg(F.min("shift_date"), F.max("shift_date")).collect()[0]
+        if first is None:
             return
-        landed = spark.read.parquet(f"{root}/counters").where(F.col("batch_id") <= batch_id)
+        # Only the dates of the windows closing now are read and reported; the landed counters
+        # are partitioned by the date of their hour, so the scan prunes to those dates.
+        closing = ReportSpan(first, last, span.as_of)
+        landed = spark.read.parquet(f"{root}/counters").where(
+            (F.col("batch_id") <= batch_id)
+            & F.col("hour_date").between(F.lit(first), F.lit(last + timedelta(days=1))))
         seen = tables.replace(hourly_counters=conform(landed, SCHEMAS["hourly_counters"]))
-        reports = shift_reports_of(seen, span).join(F.broadcast(closed), ["shift_date", "shift"], "left_semi")
+        reports = shift_reports_of(seen, closing).join(F.broadcast(closed), ["shift_date", "shift"], "left_semi")
         store_shift_reports(reports, report_path)
 
     writer = counters.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)

@@ -44,7 +44,12 @@ def upsert_by_key(changed: DataFrame, path: str, keys: list[str], partition: str
      .partitionBy(partition).parquet(path))
 
 
-def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows as partition ``batch_id`` of the table, replacing any earlier attempt."""
+def write_batch_partition(df: DataFrame, path: str, batch_id: int, by: list[str] | None = None) -> None:
+    """Write one micro-batch's rows under ``batch_id``, replacing any earlier attempt of that batch.
+
+    ``by`` adds leading partition columns (such as the date of the hour), so
+    later reads can prune to the dates they need.
+    """
+    parts = (by or []) + ["batch_id"]
     (df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path))
