@@ -7,7 +7,8 @@ from linepulse.plans.reference_sql import reference_sql, statement_names
 from duckdb_check import assert_same
 
 MODULES = [reporting, analysis, ingest]
-JOBS = {name: getattr(m, name) for name in statement_names() for m in MODULES if hasattr(m, name)}
+JOBS = {name: getattr(m, name) for name in statement_names() for m in MODULES
+        if getattr(getattr(m, name, None), "__module__", None) == m.__name__}
 
 
 def test_every_statement_has_a_job():
