@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linepulse.functions.timecalc import US_PER_HOUR, add_hours, floor_hour, micros, minute_boundaries, ntz
+from linepulse.functions.timecalc import floor_hour, micros, minute_boundaries, ntz
 from linepulse.operators.counters import VALUE_COLUMNS, kept_counters, snap_to_hour
 from linepulse.operators.runs import RUN_COLUMNS, distinct_runs, is_off
 
@@ -80,17 +80,27 @@ def counter_duplicates(counters: DataFrame) -> DataFrame:
     return g.where(F.col("n_rows") >= 2)
 
 
-def gap_runs(missing: DataFrame) -> DataFrame:
-    """Group consecutive missing hour ends of a line into gaps (gaps and islands).
+def gap_runs(due: DataFrame, present: DataFrame) -> DataFrame:
+    """Group each line's missing due hours into unbroken gaps.
 
-    Consecutive hours minus their rank within the line give a constant,
-    which names the gap.
+    ``due`` holds every due ``(line, hour_end)`` and ``present`` the pairs
+    that have a counter row.  All missing hours of one gap are preceded by
+    the same number of present hours, so that count names the gap.  It is
+    the present hours of the line's earlier days (a running sum over days)
+    plus those earlier the same day (a running sum over at most 24 hours):
+    no window ever holds more than a day of hours or a line's list of days.
     """
-    w = Window.partitionBy("line").orderBy("hour_end")
-    island = micros(F.col("hour_end")) - F.row_number().over(w) * F.lit(US_PER_HOUR)
-    g = missing.select("line", "hour_end", island.alias("island")).groupBy("line", "island").agg(
-        F.min("hour_end").alias("gap_first"), F.max("hour_end").alias("gap_last"),
-        F.count(F.lit(1)).alias("hours"))
+    flagged = due.join(present.select("line", "hour_end", F.lit(1).alias("p")), ["line", "hour_end"], "left")
+    flagged = flagged.select("line", "hour_end", F.to_date("hour_end").alias("day"),
+                             F.coalesce(F.col("p"), F.lit(0)).alias("p"))
+    per_day = flagged.groupBy("line", "day").agg(F.sum("p").alias("n"))
+    days = Window.partitionBy("line").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    before_day = per_day.select("line", "day", F.coalesce(F.sum("n").over(days), F.lit(0)).alias("before"))
+    hours = Window.partitionBy("line", "day").orderBy("hour_end").rowsBetween(Window.unboundedPreceding, 0)
+    missing = flagged.withColumn("within", F.sum("p").over(hours)).where(F.col("p") == 0)
+    keyed = missing.join(before_day, ["line", "day"]).withColumn("gap", F.col("before") + F.col("within"))
+    g = keyed.groupBy("line", "gap").agg(F.min("hour_end").alias("gap_first"), F.max("hour_end").alias("gap_last"),
+                                         F.count(F.lit(1)).alias("hours"))
     return g.select("line", "gap_first", "gap_last", "hours")
 
 

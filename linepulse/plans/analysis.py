@@ -39,7 +39,8 @@ def counter_duplicates(spark: SparkSession, location: str) -> DataFrame:
 def counter_gap_runs(spark: SparkSession, location: str, span: ReportSpan = REPORTING_PERIOD) -> DataFrame:
     """Each line's missing counter hours grouped into unbroken gaps."""
     t = load_plant_tables(spark, location)
-    return Q.gap_runs(K.missing_hours(t.hourly_counters, t.shift_calendar, span))
+    due = K.due_hours(t.hourly_counters, t.shift_calendar, span).select("line", "hour_end")
+    return Q.gap_runs(due, K.counter_hours(t.hourly_counters))
 
 
 def unplanned_runs(spark: SparkSession, location: str, span: ReportSpan = REPORTING_PERIOD) -> DataFrame:

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linepulse.functions.timecalc import add_hours, floor_hour
 from linepulse.operators import time_log as T
 from linepulse.operators.counters import COUNTER_COLUMNS, VALUE_COLUMNS, snap_to_hour
 from linepulse.operators.runs import RUN_COLUMNS, distinct_runs, scheduled_rate_column

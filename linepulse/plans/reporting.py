@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linepulse.functions.timecalc import add_hours, minute_boundaries, ntz
+from linepulse.functions.timecalc import add_hours, ntz
 from linepulse.operators import calendar as C
 from linepulse.operators import counters as K
 from linepulse.operators import minutes as M
@@ -23,7 +23,6 @@ from linepulse.params import ReportSpan
 from linepulse.plans.config import (FIRST_RUN_TIME, LAST_RUN_TIME, LINE_PATTERN, OFF_TIME_LINES,
                                     REPORT_DELAY_HOURS, REPORTING_PERIOD)
 from linepulse.session import run_dir
-from linepulse.sources.schemas import SCHEMAS
 from linepulse.sources.sinks import read_partitioned, write_reports
 from linepulse.sources.tables import PlantTables, load_plant_tables
 

@@ -20,7 +20,6 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from linepulse.functions.timecalc import add_hours, hour_sequence, micros, nearest_hour, ntz
 from linepulse.operators import calendar as C
@@ -28,7 +27,6 @@ from linepulse.operators.counters import VALUE_COLUMNS, snap_to_hour
 from linepulse.operators.warehouse import print_hour_end
 from linepulse.params import ReportSpan
 from linepulse.sources.schemas import SCHEMAS
-from linepulse.sources.sinks import read_partitioned
 from linepulse.sources.tables import PlantTables, conform
 from linepulse.streaming.sinks import table_exists, upsert_by_key, write_batch_partition
 

@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import (IntegerType, LongType, StructField, StructType, TimestampNTZType)
+from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
 
 from linepulse.functions.timecalc import minute_boundaries, nearest_hour
 from linepulse.operators import calendar as C

@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from linepulse.operators import counters as K
-from linepulse.operators import quality as Q
 from linepulse.plans import analysis, models, reporting
 from linepulse.plans.config import REPORTING_PERIOD
 from linepulse.sources.tables import load_plant_tables
