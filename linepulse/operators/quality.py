@@ -154,15 +154,24 @@ def run_campaigns(runs: DataFrame) -> DataFrame:
     numbered twice: over the line and over the line and job.  Consecutive
     runs of one job keep the difference constant, which names the campaign;
     the off periods inside it are the positions it spans less its own runs.
+    Positions along a line are counts of earlier runs, taken in two levels
+    (earlier days, then earlier the same day) so no window holds a whole line.
     """
     r = distinct_runs(runs).where(~F.coalesce(F.col("finish_time") < F.col("start_time"), F.lit(False)))
+    r = r.withColumns({"day": F.to_date("start_time"), "prod": F.when(~is_off(), 1).otherwise(0)})
     order = [F.col("start_time"), F.col("job"), F.col("finish_time").asc_nulls_last(), F.col("setup_time"),
              F.col("active_time")]
-    pos_all = F.row_number().over(Window.partitionBy("line").orderBy(*order))
-    r = r.withColumn("pos_all", pos_all).where(~is_off())
-    pos_prod = F.row_number().over(Window.partitionBy("line").orderBy("pos_all"))
+    earlier_days = Window.partitionBy("line").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    same_day = Window.partitionBy("line", "day").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    per_day = r.groupBy("line", "day").agg(F.count(F.lit(1)).alias("n_all"), F.sum("prod").alias("n_prod"))
+    per_day = per_day.select("line", "day", F.coalesce(F.sum("n_all").over(earlier_days), F.lit(0)).alias("all_before"),
+                             F.coalesce(F.sum("n_prod").over(earlier_days), F.lit(0)).alias("prod_before"))
+    r = r.join(per_day, ["line", "day"]).withColumns({
+        "pos_all": F.col("all_before") + F.count(F.lit(1)).over(same_day),
+        "pos_prod": F.col("prod_before") + F.sum("prod").over(same_day),
+    }).where(F.col("prod") == 1)
     pos_job = F.row_number().over(Window.partitionBy("line", "job").orderBy("pos_all"))
-    r = r.withColumn("campaign", pos_prod - pos_job)
+    r = r.withColumn("campaign", F.col("pos_prod") - pos_job)
     g = r.groupBy("line", "job", "campaign").agg(
         F.min("pos_all").alias("first_pos"), F.max("pos_all").alias("last_pos"),
         F.count(F.lit(1)).alias("runs"),
@@ -173,14 +182,31 @@ def run_campaigns(runs: DataFrame) -> DataFrame:
 
 
 def merged_off_periods(runs: DataFrame, as_of: datetime) -> DataFrame:
-    """Each line's overlapping or touching off periods merged into maximal spans."""
+    """Each line's overlapping or touching off periods merged into maximal spans.
+
+    In start order, a period opens a new span when it starts after every
+    earlier period has ended; the span number is the count of openings so
+    far.  Both the latest earlier end and the count are prefix values along
+    a line, computed in two levels so that no window holds a whole line: per
+    day (a running value over the line's days) and within the day.
+    """
     r = distinct_runs(runs).where(is_off() & ~F.coalesce(F.col("finish_time") < F.col("start_time"), F.lit(False)))
-    r = r.select("line", "start_time", F.coalesce(F.col("finish_time"), ntz(as_of)).alias("end"))
-    w = Window.partitionBy("line").orderBy("start_time", "end")
-    reach = F.max("end").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    starts_span = F.when(reach.isNull() | (F.col("start_time") > reach), 1).otherwise(0)
-    r = r.withColumn("new_span", starts_span)
-    r = r.withColumn("span", F.sum("new_span").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    r = r.select("line", "start_time", F.coalesce(F.col("finish_time"), ntz(as_of)).alias("end"),
+                 F.to_date("start_time").alias("day"))
+    earlier_days = Window.partitionBy("line").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    same_day = Window.partitionBy("line", "day").orderBy("start_time", "end")
+
+    day_end = r.groupBy("line", "day").agg(F.max("end").alias("day_end"))
+    day_end = day_end.select("line", "day", F.max("day_end").over(earlier_days).alias("reach_before"))
+    r = r.join(day_end, ["line", "day"]).withColumn(
+        "reach", F.greatest(F.col("reach_before"),
+                            F.max("end").over(same_day.rowsBetween(Window.unboundedPreceding, -1))))
+    r = r.withColumn("opens", F.when(F.col("reach").isNull() | (F.col("start_time") > F.col("reach")), 1)
+                     .otherwise(0))
+    day_opens = r.groupBy("line", "day").agg(F.sum("opens").alias("n"))
+    day_opens = day_opens.select("line", "day", F.coalesce(F.sum("n").over(earlier_days), F.lit(0)).alias("before"))
+    r = r.join(day_opens, ["line", "day"]).withColumn(
+        "span", F.col("before") + F.sum("opens").over(same_day.rowsBetween(Window.unboundedPreceding, 0)))
     g = r.groupBy("line", "span").agg(F.min("start_time").alias("off_start"), F.max("end").alias("off_end"),
                                       F.count(F.lit(1)).alias("periods"))
     return g.select("line", "off_start", "off_end", "periods",
