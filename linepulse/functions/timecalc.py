@@ -87,12 +87,6 @@ def add_seconds(ts: Column, seconds: Column | int) -> Column:
     return F.timestamp_add("SECOND", seconds if isinstance(seconds, Column) else F.lit(seconds), ts)
 
 
-def overlap_micros(start_a: Column, end_a: Column, start_b: Column, end_b: Column) -> Column:
-    """Length in microseconds of ``[start_a, end_a)`` intersected with ``[start_b, end_b)``; 0 if disjoint."""
-    length = micros(F.least(end_a, end_b)) - micros(F.greatest(start_a, start_b))
-    return F.greatest(length, F.lit(0).cast("long"))
-
-
 def date_start(d: Column) -> Column:
     """Midnight at the start of a date, as ``timestamp_ntz``."""
     return d.cast("timestamp_ntz")

@@ -125,11 +125,3 @@ def fill_missing_hours(counters: DataFrame, calendar: DataFrame, span: ReportSpa
         out.append(F.when(filled, default).otherwise(F.col(c)).alias(c))
     out.append(filled.alias("is_filled"))
     return joined.select(out)
-
-
-def kept_with_counts(counters: DataFrame) -> DataFrame:
-    """Kept rows with ``n_rows`` and ``n_distinct`` (distinct raw rows) per line and hour."""
-    snapped = snap_to_hour(counters)
-    distinct_rows = snapped.distinct().groupBy("line", "hour_end").agg(F.count(F.lit(1)).alias("n_distinct"))
-    kept = kept_counters(counters)
-    return kept.join(distinct_rows, ["line", "hour_end"])

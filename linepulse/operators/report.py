@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from linepulse.functions.labels import html_escape
 from linepulse.functions.timecalc import add_hours, add_minutes, date_start
 from linepulse.operators.performance import round_half_away, scheduled_bottles
-from linepulse.operators.time_log import DEFAULT_EVENT_PREFIX, event_links, parse_time_log, time_log_report
+from linepulse.operators.time_log import DEFAULT_EVENT_PREFIX, event_links, time_log_report
 
 WINDOW_KEY = ["line", "shift_date", "shift"]
 
@@ -187,11 +187,6 @@ def report_documents(rounded: DataFrame, time_log: DataFrame, shift_calendar: Da
                        subject.alias("subject"), document.alias("document"))
 
 
-def log_entry_counts(time_log: DataFrame) -> DataFrame:
-    """Per window, the number of time-log entries of its line, date and shift."""
-    return parse_time_log(time_log).groupBy(*WINDOW_KEY).agg(F.count(F.lit(1)).alias("log_entries"))
-
-
 def shift_oee(rounded: DataFrame, kept_rejects: DataFrame) -> DataFrame:
     """Overall equipment effectiveness per window, from the whole-number values the report shows.
 
