@@ -85,19 +85,17 @@ def shift_totals(rounded: DataFrame) -> DataFrame:
 def shift_matrix(rounded: DataFrame) -> DataFrame:
     """One row per window and metric, one column per hour position, plus the shift sum.
 
-    A single conditional aggregation per window and metric; the scheduled
-    rate has no sum.
+    Built from the window summary: its hours are already in time order, so
+    column ``hN`` is the N-th hour's value and the sum is the window total
+    (the scheduled rate has none).  One aggregation, no window function.
     """
-    positioned = hour_position(rounded)
-    cells = F.array(*[F.struct(F.lit(i + 1).alias("metric_order"), F.lit(label).alias("metric"),
-                               F.col(col).cast("long").alias("value"))
-                      for i, (label, col) in enumerate(MATRIX_ROWS)])
-    long_form = positioned.select(*WINDOW_KEY, "position", F.explode(cells).alias("c")).select(
-        *WINDOW_KEY, "position", "c.metric_order", "c.metric", "c.value")
-    no_sum = F.col("metric") == F.lit("Avg Scheduled BPM")
-    return long_form.groupBy(*WINDOW_KEY, "metric_order", "metric").agg(
-        *[F.max(F.when(F.col("position") == i, F.col("value"))).alias(f"h{i}") for i in range(MATRIX_POSITIONS)],
-        F.when(~F.first(no_sum), F.sum(F.coalesce(F.col("value"), F.lit(0).cast("long")))).alias("sum"))
+    summary = window_summary(rounded)
+    metrics = F.array(*[F.struct(
+        F.lit(i + 1).alias("metric_order"), F.lit(label).alias("metric"),
+        *[F.get(F.col("hour_rows"), p)[col].alias(f"h{p}") for p in range(MATRIX_POSITIONS)],
+        (F.lit(None).cast("long") if col == "sch_bpm" else F.col(col)).alias("sum"))
+        for i, (label, col) in enumerate(MATRIX_ROWS)])
+    return summary.select(*WINDOW_KEY, F.explode(metrics).alias("m")).select(*WINDOW_KEY, "m.*")
 
 
 def window_starts(shift_calendar: DataFrame) -> DataFrame:
