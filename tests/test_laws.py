@@ -134,3 +134,17 @@ def test_forecast_beats_hourly_mean_baseline(spark, data_root):
     model_err = sum(abs(r.predicted_cnt - r.actual_cnt) for r in forecast) / len(forecast)
     base_err = sum(abs(means.get((r.line, r.hour_end.hour), 0.0) - r.actual_cnt) for r in forecast) / len(forecast)
     assert model_err <= base_err
+
+
+def test_one_line_alone_equals_its_slice(spark, location):
+    from linepulse.operators.runs import select_lines
+    from linepulse.plans.reporting import hourly_report_of
+
+    tables = load_plant_tables(spark, location)
+    line = tables.hourly_counters.select("line").orderBy("line").first()[0]
+    alone = tables.replace(
+        job_runs=select_lines(tables.job_runs, lines=[line]),
+        hourly_counters=select_lines(tables.hourly_counters, lines=[line]),
+        print_log=tables.print_log.where(F.rtrim("line") == line))
+    sliced = hourly_report_of(tables, REPORTING_PERIOD).where(F.col("line") == line)
+    assert sorted(map(tuple, hourly_report_of(alone, REPORTING_PERIOD).collect())) == sorted(map(tuple, sliced.collect()))
