@@ -285,6 +285,23 @@ def stop_cause_by_shift(spark: SparkSession, location: str, span: ReportSpan = R
         (F.sum("time_stp") / 60.0).alias("stopped"))
 
 
+def reject_rate_by_shift(spark: SparkSession, location: str, span: ReportSpan = REPORTING_PERIOD) -> DataFrame:
+    """Per line and shift: bottles filled and rejected, the reject rate and the stopped minutes.
+
+    From the kept counter rows of the window's hours, to see whether stops
+    and rejects move together.  NULL counts are skipped; the rate is NULL
+    when nothing was filled.
+    """
+    t = load_plant_tables(spark, location)
+    kept = K.kept_counters(t.hourly_counters, ["cnt", "cnt_rej", "time_stp"])
+    owned = kept.join(F.broadcast(C.window_hours(t.shift_calendar, span)), "hour_end")
+    g = owned.groupBy("line", "shift_date", "shift").agg(
+        F.count(F.lit(1)).alias("hours"), F.sum("cnt").alias("filled"), F.sum("cnt_rej").alias("rejected"),
+        (F.sum("time_stp") / 60.0).alias("stopped_minutes"))
+    return g.withColumn("reject_rate", F.when(F.col("filled") > 0,
+                                              F.col("rejected").cast("double") / F.col("filled").cast("double")))
+
+
 # ---- runs, plans and the range join -----------------------------------------------------------
 
 def close_open_runs(spark: SparkSession, location: str, span: ReportSpan = REPORTING_PERIOD) -> DataFrame:
