@@ -113,7 +113,9 @@ def ingest_job_plan(spark: SparkSession, location: str, output: str | None = Non
     """Store distinct plan rows with the planned bottle rate and the number of rows of the job."""
     out = _out(spark, output, "ingest-job-plan")
     plan = load_plant_tables(spark, location).job_plan.distinct()
-    plan = plan.select("*", scheduled_rate_column().alias("sch_job_rate"),
-                       F.count(F.lit(1)).over(Window.partitionBy("job")).alias("plan_rows"))
+    # Rows per job are counted with a map-side combine and joined back, so a job with very many
+    # plan rows is a skewed key of the join only, which adaptive execution splits.
+    rows = plan.groupBy("job").agg(F.count(F.lit(1)).alias("plan_rows"))
+    plan = plan.join(rows, "job").select(*plan.columns, scheduled_rate_column().alias("sch_job_rate"), "plan_rows")
     write_table(plan, f"{out}/plan")
     return spark.read.parquet(f"{out}/plan")
