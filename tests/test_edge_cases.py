@@ -187,3 +187,13 @@ def test_event_links_take_whole_ids(spark):
     assert [(r.position, r.event_id) for r in links] == [(0, 7), (1, 123), (2, 12345)]
     report = T.time_log_report(spark.createDataFrame(rows, TIME_LOG_ROW)).first()
     assert "left" in report.comments and "right" in report.comments
+
+
+def test_select_lines_plain_id_and_pattern(spark):
+    schema = "job long, line string, start_time timestamp_ntz, finish_time timestamp_ntz, setup_time int, active_time long"
+    rows = [(1, line, ts("2024-01-01 08:00"), None, 0, 0) for line in ["15", "1005", "105 ", "1050", "5", "1x5"]]
+    df = spark.createDataFrame(rows, schema)
+    from linepulse.operators.runs import select_lines
+    assert sorted(r.line for r in select_lines(df, pattern="1%5").collect()) == ["1005", "105 ", "15", "1x5"]
+    assert sorted(r.line for r in select_lines(df, pattern="1_5").collect()) == ["105 ", "1x5"]
+    assert [r.line for r in select_lines(df, pattern="5").collect()] == ["5"]
