@@ -135,7 +135,8 @@ def repeated_ranges(texts: DataFrame, how: Repeats) -> DataFrame:
     Ranges of one text may touch or overlap.
     """
     seeds = texts.select("text_key", "text").mapInArrow(_seeds(how), SEEDS)
-    repeated = seeds.groupBy("seed").count().where("count > 1").select("seed")
+    # Stored first, so that the join below sees two plain inputs and can split a common anchor.
+    repeated = keep(seeds.groupBy("seed").count().where("count > 1").select("seed"), "repeat-seeds")
     places = keep(seeds.join(repeated, "seed", "left_semi"), "repeat-places")
 
     classes = places.groupBy("seed", "context").agg(
