@@ -31,11 +31,11 @@ SETS = "size int, set_key binary, paths array<struct<path: long, next: array<lon
 MEMBERS = "bucket long, path long, block int, node long, copies long, size int, paths array<long>, members binary"
 LINKS = "node long, root long, links long"
 #: Buckets above this are split by further shingles.
-SPLIT_ABOVE = 300
+SPLIT_ABOVE = 1000
 #: Documents of one bucket that are compared at a time.
 BLOCK = 1500
 #: Shingles that one task compares at a time, as bytes.
-TASK_BYTES = 12_000_000
+TASK_BYTES = 8_000_000
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
@@ -108,7 +108,7 @@ def _member_rows(words: int):
                         for other in range(blocks):
                             pair = min(block, other) * blocks + max(block, other)
                             bucket = int(mix(np.array([place["path"]]), pair)[0].astype(np.int64)) if blocks > 1 else place["path"]
-                            out.append((bucket, place["path"], block, nodes[i], copies[i], len(own), paths, own.tobytes()))
+                            out.append((bucket, place["path"], block, nodes[i], copies[i], len(own), paths, own.astype(np.uint32).tobytes()))
                 columns = zip(*out) if out else [[]] * 8
                 kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.binary())
                 yield pa.RecordBatch.from_arrays(
@@ -143,10 +143,10 @@ def _comparer(threshold: float):
         edges = np.flatnonzero(np.diff(field["bucket"])) + 1
         nodes, roots, links = [], [], []
         for first, last in zip([0, *edges], [*edges, len(table)]):
-            count, size = last - first, field["size"][first:last].astype(np.float64)
+            count, size = last - first, field["size"][first:last].astype(np.float32)
             if count < 2:
                 continue
-            items = np.frombuffer(b"".join(members[first:last]), np.uint64)
+            items = np.frombuffer(b"".join(members[first:last]), np.uint32)
             common = _shared(np.repeat(np.arange(count), field["size"][first:last]), items, count)
             linked = common * (1 + threshold) >= threshold * (size[:, None] + size[None, :]) - 1e-6
             np.fill_diagonal(linked, False)
@@ -173,7 +173,7 @@ def similar_documents(documents: DataFrame, threshold: float = 0.8, words: int =
     """Each document's links and class among documents of similar ``words``-word shingles.
 
     Two documents are linked if the Jaccard similarity of their sets of shingles is
-    ``threshold`` or more.  Returns ``doc_id, n_links`` (linked documents, copies
+    ``threshold`` or more; sets are compared by 32 bits of each shingle's hash.  Returns ``doc_id, n_links`` (linked documents, copies
     included), ``class_id`` (the smallest ``doc_id`` reachable over links) and ``kept``
     (whether it is the document's own).  Every link reported is exact; a pair at the
     threshold is found with a chance of about ``recall``, more similar ones with more.
@@ -199,10 +199,16 @@ def similar_documents(documents: DataFrame, threshold: float = 0.8, words: int =
 
     first = distinct.select("node", "copies", F.explode("paths").alias("at")).select("node", "copies", "at.*")
     sizes = keep(buckets(first), "join-buckets")
-    split = (first.join(sizes.where(F.col("n") > SPLIT_ABOVE).select("path"), "path", "left_semi")
-             .select("node", "copies", F.explode("next").alias("path")))
-    split = keep(split.distinct(), "join-split")
-    final = sizes.where(F.col("n") <= SPLIT_ABOVE).unionByName(buckets(split))
+    deeper = (first.join(sizes.where(F.col("n") > SPLIT_ABOVE).select("path", "n"), "path")
+              .select("node", "copies", F.col("path").alias("parent"), "n", F.explode("next").alias("path")))
+    # Near copies sample the same shingles again and again: their bucket stays as it is.
+    dense = (deeper.groupBy("parent", "n", "path").count().groupBy("parent", "n")
+             .agg((F.sum(F.col("count") * F.col("count")) / F.sum("count")).alias("typical"))
+             .where("2 * typical >= n").select("parent"))
+    dense = keep(dense, "join-dense")
+    split = keep(deeper.join(dense, "parent", "left_anti").select("node", "copies", "path").distinct(), "join-split")
+    whole = sizes.join(dense.withColumnRenamed("parent", "path"), "path", "left_semi")
+    final = sizes.where(F.col("n") <= SPLIT_ABOVE).unionByName(whole).unionByName(buckets(split))
     # Buckets with the same documents are compared once.
     final = keep(final.groupBy("n", "who").agg(F.min("path").alias("path")).select("path", "n"), "join-final-buckets")
     entries = first.drop("next").unionByName(split.select("node", "copies", "path")).distinct()
@@ -210,7 +216,7 @@ def similar_documents(documents: DataFrame, threshold: float = 0.8, words: int =
               .agg(F.first("copies").alias("copies"), F.collect_list(F.struct("path", "n")).alias("places")))
     members = keep(documents.select(F.col("doc_id").alias("node"), "text").join(places, "node")
                    .mapInArrow(_member_rows(words), MEMBERS), "join-members")
-    tasks = 1 + (members.agg(F.sum("size")).first()[0] or 0) * 8 // TASK_BYTES
+    tasks = 1 + (members.agg(F.sum("size")).first()[0] or 0) * 4 // TASK_BYTES
     found = keep(members.groupBy(F.pmod(F.xxhash64("bucket"), F.lit(tasks)).alias("task"))
                  .applyInArrow(_comparer(threshold), LINKS), "join-links")
 
