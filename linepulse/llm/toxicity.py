@@ -52,14 +52,17 @@ def sentence_features(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray,
             np.searchsorted(bounds, starts, "right") - 1, starts)
 
 
-def telling(feature: np.ndarray, text: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+def telling(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
     """Which features stand in clearly more toxic texts than their frequency explains (chi-square)."""
     count, bad = len(toxic), toxic.sum()
-    pairs = np.unique(feature.astype(np.int64) * count + text)
-    texts = np.bincount(pairs // count, minlength=BUCKETS)
-    found = np.bincount(pairs[toxic[pairs % count] > 0] // count, minlength=BUCKETS)
-    expected = texts * bad / count
-    spread = np.maximum(expected * (1 - texts / count) * (1 - bad / count), 1e-9)
+    held, found = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
+    for rows, data, bounds in text_groups(texts):
+        feature, sentence, text, _ = sentence_features(data, bounds)
+        pairs = np.unique(feature.astype(np.int64) * count + text[sentence] + rows.start)
+        held += np.bincount(pairs // count, minlength=BUCKETS)
+        found += np.bincount(pairs[toxic[pairs % count] > 0] // count, minlength=BUCKETS)
+    expected = held * bad / count
+    spread = np.maximum(expected * (1 - held / count) * (1 - bad / count), 1e-9)
     return (found >= LEAST_TEXTS) & (found > expected) & (np.maximum(found - expected - 0.5, 0) ** 2 > LEAST_CHI * spread)
 
 
@@ -69,18 +72,18 @@ def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 60, step: float = 0.3,
     Both labels weigh the same in total.  With one label only, every text gets it.
     """
     weights = np.zeros(BUCKETS + 1)
-    features, sentences, owners, count = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0
+    weights[-1] = -4
+    if not len(toxic) or toxic.min() == toxic.max():
+        weights[-1] = 5 if len(toxic) and toxic.min() else -20
+        return weights
+    kept = telling(texts, toxic)
+    features, sentences, owners, count = [], [], [], 0
     for rows, data, bounds in text_groups(texts):
         feature, sentence, text, _ = sentence_features(data, bounds)
-        features.append(feature), sentences.append(sentence + count), owners.append(text + rows.start)
+        used = kept[feature]
+        features.append(feature[used]), sentences.append(sentence[used] + count), owners.append(text + rows.start)
         count += len(text)
     feature, sentence, owner = (np.concatenate(x) for x in (features, sentences, owners))
-    weights[-1] = -4
-    if not count or toxic.min() == toxic.max():
-        weights[-1] = 5 if count and toxic.min() else -20
-        return weights
-    kept = telling(feature, owner[sentence], toxic)[feature]
-    feature, sentence = feature[kept], sentence[kept]
     share = np.where(toxic > 0, 1 / toxic.sum(), 1 / (1 - toxic).sum())
     slope, scale = np.zeros(BUCKETS + 1), np.zeros(BUCKETS + 1)
     for turn in range(1, rounds + 1):
