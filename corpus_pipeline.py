@@ -58,7 +58,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents, each to what the one before has stored."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs, done = read_table(spark, sf_dir, "documents"), ()
     for name, stage in STAGES:
-        docs = keep(stage(spark, docs, sf_dir), "pipeline-" + name.replace(" ", "-"))
+        docs = keep(stage(spark, docs, sf_dir), "pipeline-" + name.replace(" ", "-"), done)
+        done = (docs,)
     return docs

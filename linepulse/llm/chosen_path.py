@@ -210,15 +210,15 @@ def similar_documents(documents: DataFrame, threshold: float = 0.8, words: int =
     whole = sizes.join(dense.withColumnRenamed("parent", "path"), "path", "left_semi")
     final = sizes.where(F.col("n") <= SPLIT_ABOVE).unionByName(whole).unionByName(buckets(split))
     # Buckets with the same documents are compared once.
-    final = keep(final.groupBy("n", "who").agg(F.min("path").alias("path")).select("path", "n"), "join-final-buckets")
+    final = keep(final.groupBy("n", "who").agg(F.min("path").alias("path")).select("path", "n"), "join-final-buckets", (sizes, dense))
     entries = first.drop("next").unionByName(split.select("node", "copies", "path")).distinct()
     places = (entries.join(final, "path").groupBy("node")
               .agg(F.first("copies").alias("copies"), F.collect_list(F.struct("path", "n")).alias("places")))
     members = keep(documents.select(F.col("doc_id").alias("node"), "text").join(places, "node")
-                   .mapInArrow(_member_rows(words), MEMBERS), "join-members")
+                   .mapInArrow(_member_rows(words), MEMBERS), "join-members", (final, split))
     tasks = 1 + (members.agg(F.sum("size")).first()[0] or 0) * 4 // TASK_BYTES
     found = keep(members.groupBy(F.pmod(F.xxhash64("bucket"), F.lit(tasks)).alias("task"))
-                 .applyInArrow(_comparer(threshold), LINKS), "join-links")
+                 .applyInArrow(_comparer(threshold), LINKS), "join-links", (members,))
 
     classes = components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
     known = (distinct.select("set_key", "node", "copies")
@@ -226,9 +226,10 @@ def similar_documents(documents: DataFrame, threshold: float = 0.8, words: int =
              .join(classes, "node", "left")
              .select("set_key", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                      F.coalesce("component", "node").alias("class_id")))
-    known = keep(known.where("n_links > 0"), "join-known")
+    known = keep(known.where("n_links > 0"), "join-known", (distinct, found))
     joined = sets.select("doc_id", F.when(F.col("doc_id").isNotNull() & (F.col("size") > 0), F.col("set_key")).alias("set_key"))
     class_id = F.coalesce("class_id", "doc_id")
-    return joined.join(known, "set_key", "left").select(
+    result = joined.join(known, "set_key", "left").select(
         "doc_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), class_id.alias("class_id"),
         class_id.eqNullSafe(F.col("doc_id")).alias("kept"))
+    return keep(result, "join-result", (sets, known))

@@ -46,7 +46,8 @@ def components(links: DataFrame) -> DataFrame:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = (linked_to_smallest(both).where("b > a")
                  .select(F.col("b").alias("a"), F.least("low", "a").alias("b")).distinct())
-        near = linked_to_smallest(keep(large, "component-stars"))
+        stars = keep(large, "component-stars", (edges,))
+        near = linked_to_smallest(stars)
         small = near.where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b")).unionByName(
             near.select("a", F.col("low").alias("b")))
-        edges = keep(small.distinct(), "component-links")
+        edges = keep(small.distinct(), "component-links", (stars,))

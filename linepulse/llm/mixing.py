@@ -110,8 +110,10 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), mo
     filler = (ranked.where(~F.col("drawn") & (F.col("size") > 0) & (miss < gap))
               .groupBy("source").agg(F.min(F.struct(miss.alias("miss"), "position", "doc_id")).alias("at"))
               .select("source", F.col("at.position").alias("fill_position"), F.col("at.doc_id").alias("fill_id")))
-    ranked = within(ranked, keep(filler, "mix-fillers"))
+    fillers = keep(filler, "mix-fillers")
+    ranked = within(ranked, fillers)
     fills = F.coalesce((F.col("position") == F.col("fill_position")) & F.col("doc_id").eqNullSafe(F.col("fill_id")), F.lit(False))
     copies = F.col("whole") + (F.col("drawn") | fills).cast("long")
-    return ranked.select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"),
+    mixed = ranked.select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"),
                          (copies * F.col("size")).alias("taken"))
+    return keep(mixed, "mix", (sizes, targets, coarse, fine, stops, fillers))

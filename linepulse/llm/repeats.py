@@ -137,7 +137,7 @@ def repeated_ranges(texts: DataFrame, how: Repeats) -> DataFrame:
     seeds = texts.select("text_key", "text").mapInArrow(_seeds(how), SEEDS)
     # Stored first, so that the join below sees two plain inputs and can split a common anchor.
     repeated = keep(seeds.groupBy("seed").count().where("count > 1").select("seed"), "repeat-seeds")
-    places = keep(seeds.join(repeated, "seed", "left_semi"), "repeat-places")
+    places = keep(seeds.join(repeated, "seed", "left_semi"), "repeat-places", (repeated,))
 
     classes = places.groupBy("seed", "context").agg(
         F.count("*").alias("copies"), F.min(F.struct("text_key", "at", "before", "after")).alias("where"))
@@ -152,11 +152,12 @@ def repeated_ranges(texts: DataFrame, how: Repeats) -> DataFrame:
     marks = (contexts.join(crowded, "seed", "left_anti")
              .groupBy(F.pmod("seed", F.lit(buckets)).alias("bucket"))
              .applyInArrow(how.resolve, MARKS))
-    marks = keep(marks.unionByName(_crowded_marks(contexts.join(crowded, "seed", "left_semi"), how)), "repeat-marks")
-    return (places.join(marks, ["seed", "context"])
+    marks = keep(marks.unionByName(_crowded_marks(contexts.join(crowded, "seed", "left_semi"), how)), "repeat-marks", (contexts,))
+    ranges = (places.join(marks, ["seed", "context"])
             .groupBy("text_key").agg(F.collect_set(F.struct(
                 (F.col("at") + F.col("first")).alias("start"),
                 (F.col("at") + F.col("last") + how.window).alias("end"))).alias("ranges")))
+    return keep(ranges, "repeat-ranges", (places, marks))
 
 
 def _crowded_marks(contexts: DataFrame, how: Repeats) -> DataFrame:

@@ -12,13 +12,20 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{location}/{name}.parquet")
 
 
-def keep(frame: DataFrame, purpose: str) -> DataFrame:
+def keep(frame: DataFrame, purpose: str, done: tuple[DataFrame, ...] = ()) -> DataFrame:
     """Store a DataFrame in the shared folder and return it as read from there.
 
     Later steps start from the stored rows, so a lost executor costs no earlier
     step, and joins on them see plain scans, whose hot keys adaptive execution
-    can split.
+    can split.  ``done`` are results of earlier calls that nothing needs once this
+    one is stored; their files are deleted, and they cannot be read again.
     """
-    path = run_dir(frame.sparkSession, purpose)
+    spark = frame.sparkSession
+    path = run_dir(spark, purpose)
     frame.write.option("compression", "zstd").parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    for old in done:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(old._stored_in)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    stored = spark.read.schema(frame.schema).parquet(path)
+    stored._stored_in = path
+    return stored

@@ -166,7 +166,7 @@ def link_vectors(vectors: DataFrame, least_cosine: float = 0.9, sample: int = 12
     known = (nodes.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left").join(groups, "node", "left")
              .select("vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                      F.coalesce("component", "node").alias("component_id")))
-    known = keep(known.where("n_links > 0"), "vector-known")
+    known = keep(known.where("n_links > 0"), "vector-known", (nodes, found))
     component = F.coalesce("component_id", "vec_id")
     linked = usable.join(known, "vector").select("vec_id", "n_links", "component_id").distinct()
     return vectors.select("vec_id").join(linked, "vec_id", "left").select(
