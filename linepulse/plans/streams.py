@@ -5,7 +5,7 @@ processed (``availableNow``), and returns its output table as read back.
 The checkpoint and output live in a fresh folder under the shared
 checkpoint folder unless ``root`` names one; with the same ``root`` a rerun
 resumes from the checkpoint and processes only new files.  The streamed
-table is the ``<name>.parquet`` file under ``location`` unless ``source``
+table is ``<name>.parquet`` under ``location``, a file or a folder, unless ``source``
 names a folder whose Parquet files arrive over time.
 """
 
@@ -68,7 +68,7 @@ def streaming_missing_hour_alerts(spark: SparkSession, location: str, span: Repo
     tables = load_plant_tables(spark, location)
     counters = S.read_stream(spark, "hourly_counters", source or location, source is None, max_files_per_trigger)
     S._run(S.missing_hour_alerts_stream(counters, tables.shift_calendar, span, root, f"{root}/checkpoint"))
-    return _read_or_empty(spark, f"{root}/alerts", ALERT_SCHEMA)
+    return _read_or_empty(spark, f"{root}/alerts", ALERT_SCHEMA).where("line IS NOT NULL")
 
 
 def incremental_shift_reports(spark: SparkSession, location: str, span: ReportSpan = REPORTING_PERIOD,

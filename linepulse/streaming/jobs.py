@@ -1,55 +1,50 @@
 """Streaming jobs: warehouse counts, counter upserts, missing-hour alerts and shift reports.
 
-Two patterns are used.
-
-* State kept by Spark: a streaming aggregation in update mode holds the
-  running value of every key in the checkpointed state store; each
-  micro-batch upserts the new values of the keys it changed.  A replayed
-  batch writes the same values again.
-* Progress kept in tables: each micro-batch lands its rows and its high-water
-  mark (latest hour end seen) under its batch id.  A shift window closes when
-  the high-water mark passes its end plus a delay; the batch that first sees
-  it closed writes its output, again under the batch id or the window's own
-  partition, so a replay rewrites the same rows.
+Rows may arrive in any order and any time late.  Each micro-batch lands its rows
+under its batch id, partitioned by the date of their hour, and the results of the
+dates it touched are worked out anew from all rows landed for them.  Nothing is
+dropped for being late, no state grows with time, and a replayed batch writes the
+same rows again.
+
+A shift window closes when the latest hour seen on any line passes its end plus a
+delay.
 """
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from linepulse.functions.timecalc import add_hours, hour_sequence, micros, nearest_hour, ntz
+from linepulse.functions.timecalc import add_hours, hour_sequence, ntz
 from linepulse.operators import calendar as C
-from linepulse.operators.counters import VALUE_COLUMNS, snap_to_hour
-from linepulse.operators.warehouse import print_hour_end
+from linepulse.operators.counters import kept_counters, snap_to_hour
+from linepulse.operators.warehouse import print_hour_end, warehouse_hourly
 from linepulse.params import ReportSpan
 from linepulse.sources.schemas import SCHEMAS
 from linepulse.sources.tables import PlantTables, conform
-from linepulse.streaming.sinks import table_exists, upsert_by_key, write_batch_partition
+from linepulse.streaming.sinks import landed_rows, refresh_dates, table_exists, write_batch_partition
+
+COUNTER_UPSERT_COLUMNS = ["hour", "cnt", "time_stp", "time_setup", "time_break"]
 
 
 def read_stream(spark: SparkSession, name: str, source: str, single_file: bool = True,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """A plant table as a stream of Parquet files under ``source``.
 
-    With ``single_file`` the folder holds the table as ``<name>.parquet``
-    among other tables; otherwise every Parquet file under ``source`` is a
-    new batch of the table's rows.
+    With ``single_file`` the folder holds the table as ``<name>.parquet`` among
+    other tables, a file or a folder of part files; otherwise every Parquet
+    file under ``source`` is a new batch of the table's rows.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
-    if single_file:
-        reader = reader.option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return conform(reader.parquet(source), SCHEMAS[name])
-
-
-def event_time(ts: F.Column) -> F.Column:
-    """A plant time as the instant with the same UTC wall clock, for watermarks (zone-free)."""
-    return F.timestamp_micros(micros(ts))
+    # As a pattern, the path may name a file as well as a folder.
+    path = f"{source}/{name}.parque[t]" if single_file else source
+    return conform(reader.parquet(path), SCHEMAS[name])
 
 
 def _run(query: StreamingQuery) -> None:
@@ -58,89 +53,57 @@ def _run(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-# ---- keyed state: warehouse counts and counter rows -------------------------------------------
-
-def warehouse_stream(prints: DataFrame, target: str, checkpoint: str, lateness: str = "73 hours",
-                     available_now: bool = True) -> StreamingQuery:
-    """Keep hourly warehouse counts up to date from a stream of label prints.
-
-    Replayed prints (same ``print_id``) are dropped while within the
-    lateness; each hour's sum and count live in the state store and the
-    changed hours are upserted into the table at ``target``, partitioned by
-    the hour's date.
-    """
-    p = prints.select("print_id", F.rtrim("line").alias("line"), "man_t_stamp", "erp_quantity")
-    p = p.withColumn("event_time", event_time(F.col("man_t_stamp"))).withWatermark("event_time", lateness)
-    p = p.dropDuplicatesWithinWatermark(["print_id"]).withColumn("hour_end", print_hour_end())
-    agg = p.groupBy("line", "hour_end").agg(F.sum("erp_quantity").alias("warehouse"),
-                                            F.count(F.lit(1)).alias("prints"))
+def _start(rows: DataFrame, checkpoint: str, process: Callable[[DataFrame, int], None],
+           available_now: bool) -> StreamingQuery:
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(batch.withColumn("hour_date", F.to_date("hour_end")), target, ["line", "hour_end"],
-                      "hour_date")
 
-    writer = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(upsert)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+def _refreshing_stream(rows: DataFrame, target: str, checkpoint: str, result: Callable[[DataFrame], DataFrame],
+                       available_now: bool) -> StreamingQuery:
+    """Keep ``result`` of all rows in ``target``, by date of ``hour_end``."""
+    landing = f"{target}-landed"
 
+    def process(batch: DataFrame, batch_id: int) -> None:
+        write_batch_partition(batch.withColumn("hour_date", F.to_date("hour_end")).drop("hour_end"), landing, batch_id,
+                              ["hour_date"])
+        if table_exists(batch.sparkSession, landing):
+            refresh_dates(landed_rows(batch.sparkSession, landing, batch_id), batch_id, target, result)
 
-COUNTER_UPSERT_COLUMNS = ["hour", "t_stamp", "cnt", "time_stp", "time_setup", "time_break"]
+    return _start(rows, checkpoint, process, available_now)
 
 
-def counter_upsert_stream(counters: DataFrame, target: str, checkpoint: str, lateness: str = "14 days",
-                          available_now: bool = True) -> StreamingQuery:
-    """Merge streamed counter rows into a table of one row per line and hour, latest stamp winning.
+def warehouse_stream(prints: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep hourly warehouse counts up to date from a stream of label prints.
 
-    The state keeps, per ``(line, hour_end)``, the latest row (ties broken by
-    all values, as in batch) and the number of rows seen; the checkpoint
-    makes a restart count no row twice.
+    A replayed print (same ``print_id``) counts once, however late it comes.
     """
-    s = snap_to_hour(counters).withColumn("event_time", event_time(F.col("hour_end")))
-    s = s.withWatermark("event_time", lateness)
-    agg = s.groupBy("line", "hour_end", "event_time").agg(
-        F.max(F.struct("t_stamp", *VALUE_COLUMNS)).alias("kept"), F.count(F.lit(1)).alias("n_rows"))
-    out = agg.select("line", "hour_end", *[F.col(f"kept.{c}").alias(c) for c in COUNTER_UPSERT_COLUMNS],
-                     "n_rows")
+    return _refreshing_stream(prints.withColumn("hour_end", print_hour_end()), target, checkpoint, warehouse_hourly,
+                              available_now)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(batch.withColumn("hour_date", F.to_date("hour_end")), target, ["line", "hour_end"],
-                      "hour_date")
 
-    writer = out.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(upsert)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+def counter_upsert_stream(counters: DataFrame, target: str, checkpoint: str,
+                          available_now: bool = True) -> StreamingQuery:
+    """Merge streamed counter rows into a table of one row per line and hour, latest stamp winning."""
+    return _refreshing_stream(snap_to_hour(counters), target, checkpoint,
+                              lambda rows: kept_counters(rows, COUNTER_UPSERT_COLUMNS), available_now)
 
 
-# ---- progress tables: windows that close after a delay ----------------------------------------
+# ---- windows that close after a delay ----------------------------------------------------------
 
-def _land_batch(batch: DataFrame, root: str, batch_id: int) -> tuple[datetime | None, datetime | None]:
-    """Land a batch's counter hours and record its high-water mark; return the previous and new marks."""
-    spark = batch.sparkSession
+def _land_hours(batch: DataFrame, root: str, batch_id: int) -> tuple[datetime | None, datetime | None]:
+    """Land a batch's counter hours; return the latest hour seen before it and with it."""
     hours = snap_to_hour(batch).select("line", "hour_end").distinct()
-    write_batch_partition(hours.withColumn("hour_date", F.to_date("hour_end")), f"{root}/hours", batch_id,
-                          ["hour_date"])
-    marks_path = f"{root}/marks"
-    earlier = None
-    if table_exists(spark, marks_path):
-        earlier = (spark.read.parquet(marks_path).where(F.col("batch_id") < batch_id)
-                   .agg(F.max("high_water")).collect()[0][0])
-    now = spark.read.parquet(f"{root}/hours").where(F.col("batch_id") == batch_id).agg(
-        F.max("hour_end")).collect()[0][0]
-    mark = max([m for m in (earlier, now) if m is not None], default=None)
-    write_batch_partition(spark.createDataFrame([(mark,)], "high_water timestamp_ntz"), marks_path, batch_id)
-    return earlier, mark
-
-
-def newly_closed_windows(grid: DataFrame, previous: datetime | None, current: datetime | None,
-                         end_column: str, delay_hours: int) -> DataFrame:
-    """Windows whose end plus the delay is reached by ``current`` but was not by ``previous``."""
-    due = add_hours(F.col(end_column), delay_hours)
-    if current is None:
-        return grid.where(F.lit(False))
-    closed = grid.where(due <= ntz(current))
-    if previous is not None:
-        closed = closed.where(due > ntz(previous))
-    return closed
+    write_batch_partition(hours.withColumn("hour_date", F.to_date("hour_end")), f"{root}/hours", batch_id, ["hour_date"])
+    if not table_exists(batch.sparkSession, f"{root}/hours"):
+        return None, None
+    return tuple(landed_rows(batch.sparkSession, f"{root}/hours", batch_id).agg(
+        F.max(F.when(F.col("batch_id") < batch_id, F.col("hour_end"))), F.max("hour_end")).first())
+
+
+def closed_windows(grid: DataFrame, latest: datetime, end_column: str, delay_hours: int) -> DataFrame:
+    """Date and shift of the windows whose end plus the delay is reached by ``latest``."""
+    return grid.where(add_hours(F.col(end_column), delay_hours) <= ntz(latest)).select("shift_date", "shift")
 
 
 def missing_hour_alerts_stream(counters: DataFrame, calendar: DataFrame, span: ReportSpan, root: str,
@@ -148,79 +111,80 @@ def missing_hour_alerts_stream(counters: DataFrame, calendar: DataFrame, span: R
                                available_now: bool = True) -> StreamingQuery:
     """Report each window's missing counter hours once it is ``delay_hours`` past its last hour.
 
-    Lines are those seen so far; each batch writes the alerts of the windows
-    it closed under its batch id.
+    A batch works out anew the dates of windows that it closes or adds hours to, and
+    all dates if it brings a new line.  An alert whose hour arrives after all is thus
+    withdrawn.  Every date worked out holds one row without a line, which keeps a date
+    without alerts from being left as it was.
     """
-    grid = C.shift_grid(calendar, span).select("shift_date", "shift", "last_hour_end")
+    grid = C.shift_grid(calendar, span)
     owner = C.hour_owner(calendar, span)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
-        try:
-            previous, current = _land_batch(batch, root, batch_id)
-            closed = newly_closed_windows(grid, previous, current, "last_hour_end", delay_hours)
-            due = owner.join(F.broadcast(closed.select("shift_date", "shift")), ["shift_date", "shift"])
-            landed = spark.read.parquet(f"{root}/hours").where(F.col("batch_id") <= batch_id)
-            seen = landed.select("line", "hour_end").distinct()
-            alerts = seen.limit(0).select("line", "hour_end", F.lit(None).cast("date").alias("shift_date"),
-                                          F.lit(None).cast("int").alias("shift"))
-            if current is not None:
-                # Hours of windows closing now end after the previous mark less the delay and
-                # start at most a day before that; expand each line over that range only, and
-                # read only the landed hours of those dates.
-                lo = span.first_hour_end if previous is None else max(
-                    span.first_hour_end, previous - timedelta(hours=delay_hours + 25))
-                hi = current - timedelta(hours=delay_hours)
-                seen = (landed.where(F.col("hour_date").between(F.lit(lo.date()), F.lit(hi.date())))
-                        .select("line", "hour_end").distinct())
-                lines = landed.select("line").distinct()
-                candidates = lines.select("line", F.explode(hour_sequence(ntz(lo), ntz(hi))).alias("hour_end"))
-                alerts = (candidates.join(F.broadcast(due), "hour_end")
-                          .join(seen, ["line", "hour_end"], "left_anti")
-                          .select("line", "hour_end", "shift_date", "shift"))
-            write_batch_partition(alerts, f"{root}/alerts", batch_id)
-        finally:
-            batch.unpersist()
-
-    writer = counters.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+        previous, latest = _land_hours(batch, root, batch_id)
+        if latest is None:
+            return
+        landed = landed_rows(spark, f"{root}/hours", batch_id)
+        seen, new = landed.select("line", "hour_end").distinct(), landed.where(F.col("batch_id") == batch_id)
+        closed = closed_windows(grid, latest, "last_hour_end", delay_hours)
+        known = landed.where(F.col("batch_id") < batch_id).select("line").distinct()
+        changed = closed
+        if previous is not None and new.select("line").distinct().join(known, "line", "left_anti").isEmpty():
+            before = closed_windows(grid, previous, "last_hour_end", delay_hours)
+            touched = owner.join(new.select("hour_end").distinct(), "hour_end").select("shift_date", "shift")
+            changed = closed.join(before, ["shift_date", "shift"], "left_anti").unionByName(touched)
+        dates = changed.select("shift_date").distinct()
+        due = owner.join(closed, ["shift_date", "shift"], "left_semi").join(dates, "shift_date", "left_semi")
+        lines = landed.select("line").distinct()
+        hours = lines.select("line", F.explode(hour_sequence(ntz(span.first_hour_end), ntz(span.last_hour_end))).alias("hour_end"))
+        alerts = (hours.join(F.broadcast(due), "hour_end").join(seen, ["line", "hour_end"], "left_anti")
+                  .select("line", "hour_end", "shift_date", "shift"))
+        marks = dates.select(F.lit(None).cast("string").alias("line"), F.lit(None).cast("timestamp_ntz").alias("hour_end"),
+                             "shift_date", F.lit(None).cast("int").alias("shift"))
+        (alerts.unionByName(marks).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("shift_date").parquet(f"{root}/alerts"))
+
+    return _start(counters, checkpoint, process, available_now)
 
 
 def shift_report_stream(counters: DataFrame, tables: PlantTables, span: ReportSpan, root: str, report_path: str,
                         checkpoint: str, delay_hours: int = 72, available_now: bool = True) -> StreamingQuery:
     """Report each line and shift once, after the delay has passed, from the counter rows seen so far.
 
-    Streamed counter rows are landed per batch; when a batch closes windows
-    their shift reports are computed from the landed counters and the other
-    tables, and written to the report table, replacing only those shifts.
+    What is reported is recorded per line and shift, so a line that first appears after
+    a shift has closed is still reported for it.  Rows that arrive for a reported shift
+    do not change its report.
     """
-    from linepulse.plans.reporting import shift_reports_of, store_shift_reports
+    from linepulse.plans.reporting import shift_reports_of
 
-    grid = C.shift_grid(tables.shift_calendar, span).select("shift_date", "shift", "window_end")
+    grid = C.shift_grid(tables.shift_calendar, span)
+    owner = C.hour_owner(tables.shift_calendar, span)
+    window = ["line", "shift_date", "shift"]
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        dated = batch.withColumn("hour_date", F.to_date(nearest_hour(F.col("t_stamp"))))
+        dated = snap_to_hour(batch).withColumn("hour_date", F.to_date("hour_end")).drop("hour_end")
         write_batch_partition(dated, f"{root}/counters", batch_id, ["hour_date"])
-        batch = spark.read.parquet(f"{root}/counters").where(F.col("batch_id") == batch_id)
-        previous, current = _land_batch(batch, root, batch_id)
-        closed = newly_closed_windows(grid, previous, current, "window_end", delay_hours)
-        closed = closed.select("shift_date", "shift").checkpoint(eager=True)
-        first, last = closed.agg(F.min("shift_date"), F.max("shift_date")).collect()[0]
+        latest = _land_hours(batch, root, batch_id)[1]
+        if latest is None:
+            return
+        hours = landed_rows(spark, f"{root}/hours", batch_id).select("line", "hour_end").distinct()
+        due = hours.join(F.broadcast(owner), "hour_end").select(*window).distinct().join(
+            closed_windows(grid, latest, "window_end", delay_hours), ["shift_date", "shift"], "left_semi")
+        if table_exists(spark, f"{root}/reported"):
+            due = due.join(landed_rows(spark, f"{root}/reported", batch_id - 1).select(*window), window, "left_anti")
+        write_batch_partition(due, f"{root}/reported", batch_id)
+        if not table_exists(spark, f"{root}/reported"):
+            return
+        due = spark.read.parquet(f"{root}/reported").where(F.col("batch_id") == batch_id)
+        first, last = due.agg(F.min("shift_date"), F.max("shift_date")).first()
         if first is None:
             return
-        # Only the dates of the windows closing now are read and reported; the landed counters
-        # are partitioned by the date of their hour, so the scan prunes to those dates.
-        closing = ReportSpan(first, last, span.as_of)
-        landed = spark.read.parquet(f"{root}/counters").where(
-            (F.col("batch_id") <= batch_id)
-            & F.col("hour_date").between(F.lit(first), F.lit(last + timedelta(days=1))))
+        # Only the dates of the windows reported now are read; landed counters are partitioned by date.
+        landed = landed_rows(spark, f"{root}/counters", batch_id).where(
+            F.col("hour_date").between(F.lit(first), F.date_add(F.lit(last), 1)))
         seen = tables.replace(hourly_counters=conform(landed, SCHEMAS["hourly_counters"]))
-        reports = shift_reports_of(seen, closing).join(F.broadcast(closed), ["shift_date", "shift"], "left_semi")
-        store_shift_reports(reports, report_path)
+        reports = shift_reports_of(seen, ReportSpan(first, last, span.as_of)).join(due.select(*window), window, "left_semi")
+        write_batch_partition(reports, report_path, batch_id, ["shift_date", "shift"])
 
-    writer = counters.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _start(counters, checkpoint, process, available_now)

@@ -1,47 +1,31 @@
 """Micro-batch sinks that stay correct when a batch is replayed after a failure.
 
-Structured Streaming may run a batch again after a restart.  Every write here
-is keyed by what it replaces, never by what it adds, so running it twice
-leaves the same table.
+Structured Streaming may run a batch again after a restart.  Every batch lands
+its rows under its own batch id, and results are worked out anew from landed
+rows.  So no write reads the files it replaces, and running it twice leaves the
+same table.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+#: What Spark reports for a table that nothing has been written to.
+NO_TABLE = {"PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     try:
-        spark.read.parquet(path).limit(0).collect()
+        spark.read.parquet(path)
         return True
-    except AnalysisException:
-        return False
-
-
-def upsert_by_key(changed: DataFrame, path: str, keys: list[str], partition: str) -> None:
-    """Replace the rows of ``changed`` keys in the table at ``path``, partition by partition.
-
-    Only the partitions that hold a changed key are read, merged and
-    rewritten (dynamic partition overwrite).  The merged rows are
-    checkpointed to the shared checkpoint folder first, so the write no
-    longer reads the files it replaces.
-    """
-    spark = changed.sparkSession
-    changed = changed.checkpoint(eager=True)
-    if not changed.take(1):
-        return
-    if table_exists(spark, path):
-        touched = changed.select(partition).distinct()
-        current = spark.read.parquet(path).join(F.broadcast(touched), partition, "left_semi")
-        current = current.select(*changed.columns)
-        merged = current.join(changed.select(*keys), keys, "left_anti").unionByName(changed)
-    else:
-        merged = changed
-    merged = merged.checkpoint(eager=True)
-    (merged.repartition(partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition).parquet(path))
+    except AnalysisException as error:
+        if error.getCondition() in NO_TABLE:
+            return False
+        raise
 
 
 def write_batch_partition(df: DataFrame, path: str, batch_id: int, by: list[str] | None = None) -> None:
@@ -53,3 +37,20 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int, by: list[str]
     parts = (by or []) + ["batch_id"]
     (df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path))
+
+
+def landed_rows(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
+    """What batches up to ``batch_id`` have landed."""
+    return spark.read.parquet(path).where(F.col("batch_id") <= batch_id)
+
+
+def refresh_dates(landed: DataFrame, batch_id: int, target: str, result: Callable[[DataFrame], DataFrame]) -> None:
+    """Work out the dates that a batch touched anew from all landed rows, and replace them in ``target``.
+
+    ``landed`` has ``hour_date`` and ``batch_id``; ``result`` turns the rows of whole
+    dates into rows with ``hour_end``.
+    """
+    touched = landed.where(F.col("batch_id") == batch_id).select("hour_date").distinct()
+    rows = landed.join(F.broadcast(touched), "hour_date", "left_semi").drop("hour_date", "batch_id")
+    (result(rows).withColumn("hour_date", F.to_date("hour_end")).hint("rebalance", "hour_date").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("hour_date").parquet(target))

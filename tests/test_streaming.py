@@ -1,5 +1,6 @@
 """Streaming jobs equal their batch counterparts, across batches and a restart from the checkpoint."""
 
+import os
 import tempfile
 from datetime import timedelta
 from pathlib import Path
@@ -112,3 +113,50 @@ def test_incremental_shift_reports_equal_batch_for_closed_windows(spark, data_ro
             "document"]
     assert got.count() > 0
     assert rows(got, cols) == rows(want, cols)
+
+
+@pytest.fixture()
+def late_folder(data_root, scratch):
+    """The small tables with two of them stored as folders whose part files arrive latest first."""
+    location = scratch / "tables"
+    location.mkdir()
+    for table in (data_root / "sf0.001").iterdir():
+        if table.name not in ("print_log.parquet", "hourly_counters.parquet"):
+            (location / table.name).symlink_to(table)
+    for name, order in (("print_log", "man_t_stamp"), ("hourly_counters", "t_stamp")):
+        chunks = split_table(data_root / "sf0.001" / f"{name}.parquet", order, 3)
+        for i, chunk in enumerate(reversed(chunks)):
+            write_chunks(location / f"{name}.parquet", [chunk], first=i)
+            os.utime(location / f"{name}.parquet" / f"part-{i:03d}.parquet", (1_000_000 + i, 1_000_000 + i))
+    return str(location)
+
+
+def test_folder_tables_arriving_latest_first_equal_batch(spark, late_folder):
+    tables = load_plant_tables(spark, late_folder)
+    got = streams.streaming_warehouse_hourly(spark, late_folder, max_files_per_trigger=1)
+    assert rows(got, got.columns) == rows(W.warehouse_hourly(tables.print_log), got.columns)
+    got = streams.streaming_counter_upsert(spark, late_folder, max_files_per_trigger=1)
+    want = K.kept_counters(tables.hourly_counters, ["hour", "cnt", "time_stp", "time_setup", "time_break"])
+    assert rows(got, got.columns) == rows(want, got.columns)
+    got = streams.streaming_missing_hour_alerts(spark, late_folder, max_files_per_trigger=1)
+    latest = K.snap_to_hour(tables.hourly_counters).agg(F.max("hour_end")).first()[0]
+    closed = reporting.shift_windows(spark, late_folder).where(F.col("last_hour_end") <= F.lit(latest - timedelta(hours=2)))
+    want = K.missing_hours(tables.hourly_counters, tables.shift_calendar, REPORTING_PERIOD).join(
+        closed.select("line", "shift_date", "shift"), ["line", "shift_date", "shift"], "left_semi")
+    assert rows(got, got.columns) == rows(want, got.columns)
+
+
+def test_line_that_first_appears_late_is_reported(spark, data_root, scratch):
+    location = data_root / "sf0.001"
+    counters = pq.read_table(location / "hourly_counters.parquet")
+    late = pc.equal(counters["line"], counters["line"][0])
+    incoming, job = scratch / "incoming", dict(root=str(scratch / "job"), max_files_per_trigger=1)
+    for i, chunk in enumerate((counters.filter(pc.invert(late)), counters.filter(late))):
+        write_chunks(incoming, [chunk], first=i)
+        got = streams.incremental_shift_reports(spark, str(location), source=str(incoming), **job)
+    want = reporting.shift_reports_of(load_plant_tables(spark, str(location)), REPORTING_PERIOD)
+    latest = K.snap_to_hour(load_plant_tables(spark, str(location)).hourly_counters).agg(F.max("hour_end")).first()[0]
+    closed = reporting.shift_windows(spark, str(location)).where(F.col("window_end") <= F.lit(latest - timedelta(hours=72)))
+    want = want.join(closed, ["line", "shift_date", "shift"], "left_semi")
+    assert rows(got, ["line", "shift_date", "shift", "hours", "running"]) == rows(
+        want, ["line", "shift_date", "shift", "hours", "running"])
