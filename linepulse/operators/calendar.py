@@ -13,13 +13,8 @@ from pyspark.sql import functions as F
 from linepulse.functions.timecalc import add_hours, add_minutes, date_start, floor_hour, hour_sequence, ntz
 from linepulse.params import REPORT_LAG_HOURS, ReportSpan
 
-#: Longest span a broadcast calendar grid may cover.
-MAX_SPAN_DAYS = 3700
-
 
 def span_dates(span: ReportSpan) -> Column:
-    if span.days > MAX_SPAN_DAYS:
-        raise ValueError(f"a reporting span of {span.days} days is too long; split it")
     return F.sequence(F.lit(span.first_date), F.lit(span.last_date))
 
 

@@ -9,10 +9,12 @@ combines map-side before the shuffle.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linepulse.functions.timecalc import hour_sequence, nearest_hour
+from linepulse.functions.timecalc import hour_sequence, nearest_hour, ntz
 from linepulse.operators.calendar import hour_owner, report_hours_range
 from linepulse.params import ReportSpan
 from linepulse.sources.schemas import COUNT_COLUMNS, HOURLY_COUNTERS, SECONDS_COLUMNS, STOP_CAUSES
@@ -26,6 +28,13 @@ def snap_to_hour(counters: DataFrame) -> DataFrame:
     return counters.withColumn("hour_end", nearest_hour(F.col("t_stamp")))
 
 
+def counters_of_span(counters: DataFrame, span: ReportSpan) -> DataFrame:
+    """The counter rows whose hour can belong to the span; the filter on the stamp reaches the scan."""
+    half = timedelta(minutes=30)
+    return counters.where((F.col("t_stamp") >= ntz(span.first_hour_end - half))
+                          & (F.col("t_stamp") < ntz(span.last_hour_end + half)))
+
+
 def kept_counters(counters: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per ``(line, hour_end)``: the latest-stamped counter row.
 

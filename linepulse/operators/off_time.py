@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from linepulse.operators import minutes as M
 from linepulse.operators.calendar import window_hours
-from linepulse.operators.counters import counter_hours
-from linepulse.operators.intervals import off_hours
+from linepulse.operators.counters import counter_hours, counters_of_span
+from linepulse.operators.intervals import off_hours, touching_span
 from linepulse.params import OPEN_RUN_HORIZON_HOURS, ReportSpan, check_rule
 
 
@@ -67,7 +67,8 @@ def off_time_by_line(off_hourly: DataFrame, lines: list[str]) -> DataFrame:
 def off_time_report(runs: DataFrame, counters: DataFrame, calendar: DataFrame, span: ReportSpan,
                     horizon_hours: int = OPEN_RUN_HORIZON_HOURS) -> DataFrame:
     """Off minutes of every counter hour owned by a shift window, with its window key."""
-    hours = counter_hours(counters).join(F.broadcast(window_hours(calendar, span)), "hour_end")
+    hours = counter_hours(counters_of_span(counters, span)).join(F.broadcast(window_hours(calendar, span)), "hour_end")
+    runs = runs.where(touching_span(span.first_hour_end, span.last_hour_end, horizon_hours))
     pairs = off_hours(runs, hours.select("line", "hour_end"), horizon_hours, snapped=True)
     agg = _hourly(pairs, ["line", "hour_end"], span.as_of)
     return hours.join(agg, ["line", "hour_end"]).select(

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from linepulse.functions.timecalc import US_PER_MINUTE
 from linepulse.operators import minutes as M
 from linepulse.operators.calendar import window_break_lists, window_hours
-from linepulse.operators.counters import (actual_rate, kept_counters, minute_columns,
+from linepulse.operators.counters import (actual_rate, counters_of_span, kept_counters, minute_columns,
                                           running_from_counters)
 from linepulse.operators.intervals import expand_to_hours, touching_span
 from linepulse.operators.runs import distinct_runs, is_off, plan_summary
@@ -38,10 +38,21 @@ REPORT_COUNTER_COLUMNS = ["cnt", "time_fltstp", "time_infstp", "time_outstp", "t
 
 def report_counter_hours(tables: PlantTables, span: ReportSpan) -> DataFrame:
     """Kept counter rows of the hours owned by a shift window, with the window's key."""
-    kept = kept_counters(tables.hourly_counters, REPORT_COUNTER_COLUMNS)
+    kept = kept_counters(counters_of_span(tables.hourly_counters, span), REPORT_COUNTER_COLUMNS)
     return kept.join(F.broadcast(window_hours(tables.shift_calendar, span)), "hour_end")
 
 
+def _with_plans(runs: DataFrame, job_plan: DataFrame) -> DataFrame:
+    """Runs with their job's plan summary.
+
+    Off periods all share one job id.  They take its single summary row by broadcast, so
+    that no task of the join on the job gets the off periods of every line.
+    """
+    off = F.broadcast(plan_summary(job_plan.where(is_off())))
+    return runs.where(~is_off()).join(plan_summary(job_plan.where(~is_off())), "job", "left").unionByName(
+        runs.where(is_off()).join(off, "job", "left"))
+
+
 def run_hour_facts(tables: PlantTables, span: ReportSpan, rule: str = "reference",
                    horizon_hours: int = OPEN_RUN_HORIZON_HOURS,
                    hours: DataFrame | None = None) -> DataFrame:
@@ -56,7 +67,7 @@ def run_hour_facts(tables: PlantTables, span: ReportSpan, rule: str = "reference
     check_rule(rule)
     as_of = span.as_of
     in_span = tables.job_runs.where(touching_span(span.first_hour_end, span.last_hour_end, horizon_hours))
-    runs = distinct_runs(in_span).join(plan_summary(tables.job_plan), "job", "left")
+    runs = _with_plans(distinct_runs(in_span), tables.job_plan)
     expanded = expand_to_hours(runs, horizon_hours, span.first_hour_end, span.last_hour_end)
     hours = hours if hours is not None else report_counter_hours(tables, span)
     joined = expanded.join(hours, ["line", "hour_end"])

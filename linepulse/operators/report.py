@@ -35,9 +35,8 @@ MATRIX_ROWS = [
     ("Off Time", "off"),
     ("Avg Scheduled BPM", "sch_bpm"),
 ]
-MATRIX_POSITIONS = 8
 
-REPORT_FOOTER = "If you notice any issues with the above information, please contact the engineering team."
+REPORT_FOOTER = "Figures come from the plant's counters and logs. Questions about them go to line engineering."
 
 
 def hour_label(hour_end: Column) -> Column:
@@ -82,8 +81,8 @@ def shift_totals(rounded: DataFrame) -> DataFrame:
         *[F.sum(F.coalesce(F.col(c), F.lit(0).cast("long"))).alias(c) for c in TOTAL_COLUMNS])
 
 
-def shift_matrix(rounded: DataFrame) -> DataFrame:
-    """One row per window and metric, one column per hour position, plus the shift sum.
+def shift_matrix(rounded: DataFrame, hours: int) -> DataFrame:
+    """One row per window and metric, one column for each of ``hours`` positions, plus the shift sum.
 
     Built from the window summary: its hours are already in time order, so
     column ``hN`` is the N-th hour's value and the sum is the window total
@@ -92,7 +91,7 @@ def shift_matrix(rounded: DataFrame) -> DataFrame:
     summary = window_summary(rounded)
     metrics = F.array(*[F.struct(
         F.lit(i + 1).alias("metric_order"), F.lit(label).alias("metric"),
-        *[F.get(F.col("hour_rows"), p)[col].alias(f"h{p}") for p in range(MATRIX_POSITIONS)],
+        *[F.get(F.col("hour_rows"), p)[col].alias(f"h{p}") for p in range(hours)],
         (F.lit(None).cast("long") if col == "sch_bpm" else F.col(col)).alias("sum"))
         for i, (label, col) in enumerate(MATRIX_ROWS)])
     return summary.select(*WINDOW_KEY, F.explode(metrics).alias("m")).select(*WINDOW_KEY, "m.*")
@@ -140,7 +139,7 @@ def time_log_sections(time_log: DataFrame, prefix: str = DEFAULT_EVENT_PREFIX) -
     log = time_log_report(time_log)
     links = event_links(time_log, prefix).groupBy("recid").agg(F.array_join(F.transform(
         F.sort_array(F.collect_list(F.struct("position", "url", "event_id"))),
-        lambda x: F.concat(F.lit('<a href="'), html_escape(x["url"]), F.lit('" target="_blank">Event = '),
+        lambda x: F.concat(F.lit('<a href="'), html_escape(x["url"]), F.lit('" target="_blank">Breakdown '),
                            x["event_id"].cast("string"), F.lit("</a>"))), " ").alias("links"))
     entry_html = F.concat(F.lit("<tr>"), _cell(html_escape(F.col("prodid"))),
                           _cell(html_escape(F.col("description"))),
@@ -166,7 +165,7 @@ def report_documents(rounded: DataFrame, time_log: DataFrame, shift_calendar: Da
     starts = F.broadcast(window_starts(shift_calendar))
     docs = summary.join(time_log_sections(time_log, prefix), WINDOW_KEY, "left").join(starts, "shift", "left")
     start = add_minutes(date_start(F.col("shift_date")), F.col("start_minute"))
-    subject = F.concat(F.lit("Filler summary report for line "), html_escape(F.col("line")),
+    subject = F.concat(F.lit("Shift performance of line "), html_escape(F.col("line")),
                        F.lit(", shift "), F.col("shift").cast("string"), F.lit(" starting "),
                        F.date_format(start, "yyyy-MM-dd HH:mm:ss"))
     totals_html = F.concat(F.lit("<p>Totals: "), F.concat_ws(", ", *[

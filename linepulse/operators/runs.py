@@ -8,6 +8,7 @@ as switched off.  Identical run rows are replays of one run and count once.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -104,11 +105,13 @@ def select_lines(df: DataFrame, lines: list[str] | None = None, pattern: str | N
     """Keep rows whose line is one of ``lines`` or matches a LIKE-style ``pattern``.
 
     Trailing spaces of the line are ignored and case does not matter for the
-    pattern.  Equality tests reach the Parquet scan as pushed filters.
+    pattern.  The beginnings of chosen lines reach the Parquet scan as pushed filters.
     """
     cond = F.lit(True)
     if lines is not None:
-        cond = cond & F.col(column).isin([str(x) for x in lines])
+        wanted = [str(x) for x in lines]
+        begins = [F.col(column).startswith(x) for x in wanted]
+        cond = reduce(Column.__or__, begins, F.lit(False)) & F.rtrim(column).isin(wanted)
     if pattern is not None:
         cond = cond & F.rtrim(F.col(column)).rlike(like_to_regex(pattern))
     return df.where(cond)

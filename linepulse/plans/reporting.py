@@ -87,9 +87,11 @@ def shift_totals(spark: SparkSession, location: str, span: ReportSpan = REPORTIN
 
 def shift_matrix(spark: SparkSession, location: str, span: ReportSpan = REPORTING_PERIOD) -> DataFrame:
     """The report matrix: one row per metric, one column per hour position, and the sum."""
-    m = R.shift_matrix(rounded_of(load_plant_tables(spark, location), span))
+    tables = load_plant_tables(spark, location)
+    hours = tables.shift_calendar.agg(F.ceil(F.max(F.col("end_minute") - F.col("start_minute")) / 60)).first()[0] or 0
+    m = R.shift_matrix(rounded_of(tables, span), hours)
     return m.select("line", "shift_date", "shift", "metric_order", "metric",
-                    *[f"h{i}" for i in range(R.MATRIX_POSITIONS)], "sum")
+                    *[f"h{i}" for i in range(hours)], "sum")
 
 
 def documents_of(tables: PlantTables, span: ReportSpan) -> DataFrame:
@@ -249,7 +251,7 @@ def snap_to_hour(spark: SparkSession, location: str) -> DataFrame:
 def shift_hours(spark: SparkSession, location: str, span: ReportSpan = REPORTING_PERIOD) -> DataFrame:
     """The kept counter row of each line and hour, assigned to its shift window."""
     t = load_plant_tables(spark, location)
-    kept = K.kept_counters(t.hourly_counters, [])
+    kept = K.kept_counters(K.counters_of_span(t.hourly_counters, span), [])
     owned = kept.join(F.broadcast(C.window_hours(t.shift_calendar, span)), "hour_end")
     return owned.select("line", "hour_end", "shift_date", "shift",
                         F.hour(add_hours(F.col("hour_end"), -1)).cast("int").alias("start_hour"),
@@ -277,7 +279,7 @@ def stop_cause_by_shift(spark: SparkSession, location: str, span: ReportSpan = R
     """Per line and shift: stopped minutes by cause from the kept counter rows."""
     t = load_plant_tables(spark, location)
     cols = [src for src, _ in K.STOP_CAUSES] + ["time_stp"]
-    kept = K.kept_counters(t.hourly_counters, cols)
+    kept = K.kept_counters(K.counters_of_span(t.hourly_counters, span), cols)
     owned = kept.join(F.broadcast(C.window_hours(t.shift_calendar, span)), "hour_end")
     return owned.groupBy("line", "shift_date", "shift").agg(
         F.count(F.lit(1)).alias("hours"),
@@ -293,7 +295,7 @@ def reject_rate_by_shift(spark: SparkSession, location: str, span: ReportSpan =
     when nothing was filled.
     """
     t = load_plant_tables(spark, location)
-    kept = K.kept_counters(t.hourly_counters, ["cnt", "cnt_rej", "time_stp"])
+    kept = K.kept_counters(K.counters_of_span(t.hourly_counters, span), ["cnt", "cnt_rej", "time_stp"])
     owned = kept.join(F.broadcast(C.window_hours(t.shift_calendar, span)), "hour_end")
     g = owned.groupBy("line", "shift_date", "shift").agg(
         F.count(F.lit(1)).alias("hours"), F.sum("cnt").alias("filled"), F.sum("cnt_rej").alias("rejected"),

@@ -19,7 +19,7 @@ def write_partitioned(df: DataFrame, path: str, partitions: list[str]) -> None:
     their rows and leaves every other partition as it was; a retried task
     or job writes the same partitions again.
     """
-    (df.repartition(*partitions).write.mode("overwrite")
+    (df.hint("rebalance", *partitions).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path))
 
 
@@ -35,9 +35,9 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> Data
 
 def write_table(df: DataFrame, path: str, partitions: list[str] | None = None) -> None:
     """Write a table in full, replacing what was at ``path``."""
-    writer = df.write.mode("overwrite")
+    writer = (df.hint("rebalance", *partitions) if partitions else df).write.mode("overwrite")
     if partitions:
-        writer = writer.partitionBy(*partitions)
+        writer = writer.option("partitionOverwriteMode", "static").partitionBy(*partitions)
     writer.parquet(path)
 
 
