@@ -7,6 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from linepulse.session import run_dir
 
 
+#: Makes Spark delete a query's shuffle files when it ends; what is stored does not need them.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """One corpus table, ``<location>/<name>.parquet``."""
     return spark.read.parquet(f"{location}/{name}.parquet")
@@ -22,7 +26,12 @@ def keep(frame: DataFrame, purpose: str, done: tuple[DataFrame, ...] = ()) -> Da
     """
     spark = frame.sparkSession
     path = run_dir(spark, purpose)
-    frame.write.option("compression", "zstd").parquet(path)
+    cleanup = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        frame.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, cleanup)
     for old in done:
         folder = spark._jvm.org.apache.hadoop.fs.Path(old._stored_in)
         folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
