@@ -18,7 +18,25 @@ POSITION_BITS = 28
 #: Texts are handled in groups of about so many bytes, to bound a task's memory.
 GROUP_BYTES = 1_500_000
 
-_powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
+
+class _Powers:
+    """The base's powers and their inverses, as far as needed; copies sent to tasks start empty."""
+
+    def __init__(self):
+        self.up = self.down = np.ones(1, np.uint64)
+
+    def __reduce__(self):
+        return _Powers, ()
+
+    def upto(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        if len(self.up) < length:
+            steps = np.full((2, length + length // 4), [[BASE], [pow(BASE, -1, 2**64)]], np.uint64)
+            steps[:, 0] = 1
+            self.up, self.down = np.multiply.accumulate(steps, axis=1)
+        return self.up[:length], self.down[:length]
+
+
+_powers = _Powers()
 
 
 def mix(values: np.ndarray, seed: int = 0) -> np.ndarray:
@@ -29,26 +47,16 @@ def mix(values: np.ndarray, seed: int = 0) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def powers(length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The base's powers and their inverses for exponents below ``length``."""
-    if len(_powers["up"]) < length:
-        for name, factor in (("up", BASE), ("down", pow(BASE, -1, 2**64))):
-            steps = np.full(length + length // 4, factor, np.uint64)
-            steps[0] = 1
-            _powers[name] = np.multiply.accumulate(steps)
-    return _powers["up"][:length], _powers["down"][:length]
-
-
 def running_sum(items: np.ndarray) -> np.ndarray:
     """Prefix sums from which :func:`stretch_hash` takes any stretch's hash."""
     total = np.zeros(len(items) + 1, np.uint64)
-    np.cumsum(items * powers(len(items) + 1)[0][:-1], out=total[1:])
+    np.cumsum(items * _powers.upto(len(items) + 1)[0][:-1], out=total[1:])
     return total
 
 
 def stretch_hash(total: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hashes of the stretches ``[start, end)`` of the summed sequence."""
-    return (total[ends] - total[starts]) * powers(len(total))[1][starts]
+    return (total[ends] - total[starts]) * _powers.upto(len(total))[1][starts]
 
 
 def byte_items(data: np.ndarray) -> np.ndarray:

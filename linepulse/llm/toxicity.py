@@ -132,5 +132,5 @@ def score_toxicity(documents: DataFrame, examples: DataFrame, per_label: int = 3
     weights = fit(known["text"].combine_chunks(), known["toxic"].to_numpy().astype(np.int64))
     own = documents.drop("toxicity", "offending")
     schema = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in own.schema)
-    shared = documents.sparkSession.sparkContext.broadcast(weights)
+    shared = documents.sparkSession.sparkContext.broadcast(weights.astype(np.float32))
     return own.mapInArrow(_scorer(shared), f"{schema}, toxicity double, offending array<string>")
