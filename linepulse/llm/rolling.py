@@ -16,7 +16,7 @@ import pyarrow as pa
 BASE = 0x9E3779B97F4A7C15 | 1
 POSITION_BITS = 28
 #: Texts are handled in groups of about so many bytes, to bound a task's memory.
-GROUP_BYTES = 1_500_000
+GROUP_BYTES = 500_000
 
 
 class _Powers:
