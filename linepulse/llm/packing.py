@@ -8,6 +8,7 @@ sequence mixes documents, and a training job batches sequences of equal length.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -42,15 +43,14 @@ class WordCodes:
         if len(self.number) > REMEMBERED_WORDS:
             self._forget()
         words = [text.replace("\n", " ").split(" ") for text in texts]
-        known = self.number
-        new = list(dict.fromkeys(word for own in words for word in own if word not in known))
+        known, every = self.number, list(chain.from_iterable(words))
+        new = list(set(every).difference(known))
         if new:
-            coded = [x.ids for x in self.tokenizer.encode_batch(new, add_special_tokens=False)]
+            coded = [x.ids for x in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
             known.update(zip(new, range(len(known), len(known) + len(new))))
-            self.ids = np.concatenate([self.ids, *(np.array(x, np.uint32) for x in (sum(coded[i:i + 500], [])
-                                                   for i in range(0, len(coded), 500)))])
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(coded), np.uint32)])
             self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum([len(x) for x in coded])])
-        at = np.fromiter((known[word] for own in words for word in own), np.int64)
+        at = np.fromiter(map(known.__getitem__, every), np.int64, len(every))
         length = self.bounds[at + 1] - self.bounds[at]
         ends = np.concatenate([[0], np.cumsum(length)])
         place = np.arange(ends[-1]) - np.repeat(ends[:-1] - self.bounds[at], length)
