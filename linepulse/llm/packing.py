@@ -7,6 +7,7 @@ sequence mixes documents, and a training job batches sequences of equal length.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from itertools import chain
 
@@ -30,6 +31,8 @@ class WordCodes:
     """
 
     def __init__(self, path: str):
+        # Spark already runs a task per core; threads of the tokenizer's own would only compete.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self._forget()
 
