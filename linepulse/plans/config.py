@@ -14,6 +14,11 @@ OFF_TIME_LINES = ["5", "1001", "1002", "1003"]
 #: LIKE pattern of the lines the line selection keeps.
 LINE_PATTERN = "1%5"
 
+#: Lines and shift dates that reports are made for on request.
+REQUESTED_LINES = "1%"
+REQUESTED_PERIOD = ReportSpan(first_date=date(2025, 6, 9), last_date=date(2025, 6, 22),
+                              as_of=REPORTING_PERIOD.as_of)
+
 #: The report is due this many hours after a shift ends.
 REPORT_DELAY_HOURS = 72
 

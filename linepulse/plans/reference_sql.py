@@ -23,6 +23,7 @@ DEPENDS = {
     "shift_matrix": ["hourly_report", "rounded_hours"],
     "daily_line_totals": ["hourly_report", "rounded_hours", "shift_totals"],
     "line_attainment": ["hourly_report", "rounded_hours", "shift_totals"],
+    "order_report": ["line_timeline", "warehouse_by_job"],
     "worst_shifts_top10": ["hourly_report", "rounded_hours", "shift_totals"],
 }
 

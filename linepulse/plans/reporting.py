@@ -21,10 +21,11 @@ from linepulse.operators.intervals import expand_to_hours, job_hours as expand_j
 from linepulse.operators.intervals import off_hours as pair_off_hours
 from linepulse.params import ReportSpan
 from linepulse.plans.config import (FIRST_RUN_TIME, LAST_RUN_TIME, LINE_PATTERN, OFF_TIME_LINES,
-                                    REPORT_DELAY_HOURS, REPORTING_PERIOD)
+                                    REPORT_DELAY_HOURS, REPORTING_PERIOD, REQUESTED_LINES, REQUESTED_PERIOD)
 from linepulse.session import run_dir
 from linepulse.sources.sinks import read_partitioned, write_reports
 from linepulse.sources.tables import PlantTables, load_plant_tables
+from linepulse.streaming.sinks import table_exists
 
 HOURLY_REPORT_COLUMNS = ["line", "shift_date", "shift", "hour_end", "number_of_jobs", "total_running",
                          "sch_bpm", "sch_setup", "cnt", "time_stp", "time_setup", "time_break",
@@ -129,6 +130,43 @@ def shift_report(spark: SparkSession, location: str, span: ReportSpan = REPORTIN
     return store_shift_reports(reports, report_path or run_dir(spark, "shift-reports"))
 
 
+def tables_of_lines(tables: PlantTables, pattern: str) -> PlantTables:
+    """The plant tables cut down to the lines matching a LIKE-style pattern."""
+    logged = F.rtrim(F.expr("substring(lineid, 2)")).rlike(J.like_to_regex(pattern))
+    return tables.replace(
+        job_runs=J.select_lines(tables.job_runs, pattern=pattern), time_log=tables.time_log.where(logged),
+        hourly_counters=J.select_lines(tables.hourly_counters, pattern=pattern),
+        print_log=J.select_lines(tables.print_log, pattern=pattern))
+
+
+def store_reports_of_lines(reports: DataFrame, path: str, pattern: str) -> DataFrame:
+    """Replace the stored reports of the matching lines, shift by shift, and return the new ones.
+
+    A partition of the report table holds a shift of every line, so the other lines'
+    reports are merged in first.  The merged shifts are stored aside before they
+    replace anything: no write reads the files it replaces.
+    """
+    spark, schema = reports.sparkSession, shift_report_schema()
+    new_path, merged_path = run_dir(spark, "new-reports"), run_dir(spark, "merged-reports")
+    reports.write.parquet(new_path)
+    new = spark.read.schema(schema).parquet(new_path)
+    if table_exists(spark, path):
+        others = read_partitioned(spark, path, schema).where(~F.rtrim("line").rlike(J.like_to_regex(pattern)))
+        shifts = new.select("shift_date", "shift").distinct()
+        new.unionByName(others.join(shifts, ["shift_date", "shift"], "left_semi")).write.parquet(merged_path)
+        write_reports(spark.read.schema(schema).parquet(merged_path), path)
+    else:
+        write_reports(new, path)
+    return new
+
+
+def requested_shift_reports(spark: SparkSession, location: str, pattern: str = REQUESTED_LINES,
+                            span: ReportSpan = REQUESTED_PERIOD, report_path: str | None = None) -> DataFrame:
+    """Shift reports of chosen lines and dates, stored beside the reports that already exist."""
+    reports = shift_reports_of(tables_of_lines(load_plant_tables(spark, location), pattern), span)
+    return store_reports_of_lines(reports, report_path or run_dir(spark, "shift-reports"), pattern)
+
+
 def run_schedule(spark: SparkSession, first: datetime, last: datetime) -> DataFrame:
     """Hourly report run times from ``first`` to ``last`` inclusive."""
     return spark.range(1).select(F.explode(F.sequence(ntz(first), ntz(last), F.expr("INTERVAL 1 HOUR")))
