@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -17,8 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-#: Words whose ids a task remembers at a time; beyond it the memory starts anew.
-REMEMBERED_WORDS = 400_000
+#: Words whose ids a Python worker remembers at a time; beyond it the memory starts anew.
+REMEMBERED_WORDS = 1_000_000
+#: Plain words that are encoded in one go.
+ENCODED_TOGETHER = 50
+#: Marks that often follow a word.
+_MARKS = tuple(".,;:!?")
 PIECES = "start long, length long, doc_tokens long, ids binary"
 
 
@@ -34,6 +39,9 @@ class WordCodes:
         # Spark already runs a task per core; threads of the tokenizer's own would only compete.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
+        vocabulary = self.tokenizer.get_vocab()
+        self.closing = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closing[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self._forget()
 
     def _forget(self) -> None:
@@ -41,6 +49,39 @@ class WordCodes:
         self.ids = np.zeros(0, np.uint32)
         self.bounds = np.zeros(1, np.int64)
 
+    def _remember(self, words: list[str], ids: np.ndarray, ends: np.ndarray) -> None:
+        self.number.update(zip(words, range(len(self.number), len(self.number) + len(words))))
+        self.ids = np.concatenate([self.ids, ids])
+        self.bounds = np.concatenate([self.bounds, self.bounds[-1] + ends])
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words.
+
+        Plain words are encoded many at a time, which costs a fraction of one by one.
+        A word of letters has one closing token or more, and a mark after it has another.
+        If a group has just the fewest possible, each word has, and they show where it ends.
+        """
+        parts = [1 if word.isalpha() else 2 if word[-1:] in _MARKS and word[:-1].isalpha() else 0 for word in words]
+        plain = [word for word, n in zip(words, parts) if n]
+        fewest = np.array([n for n in parts if n], np.int64)
+        single = [word for word, n in zip(words, parts) if not n]
+        starts = range(0, len(plain), ENCODED_TOGETHER)
+        joined = [" ".join(plain[i: i + ENCODED_TOGETHER]) for i in starts]
+        learnt, ids, counts = [], [], []
+        for i, coded in zip(starts, self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)):
+            group, own = plain[i: i + ENCODED_TOGETHER], np.array(coded.ids, np.uint32)
+            if np.count_nonzero(self.closing[own]) == fewest[i: i + ENCODED_TOGETHER].sum():
+                learnt += group
+                ids.append(own)
+                counts.append(fewest[i: i + ENCODED_TOGETHER])
+            else:
+                single += group
+        if learnt:
+            every = np.concatenate(ids)
+            self._remember(learnt, every, np.flatnonzero(self.closing[every])[np.cumsum(np.concatenate(counts)) - 1] + 1)
+        coded = [x.ids for x in self.tokenizer.encode_batch_fast(single, add_special_tokens=False)]
+        self._remember(single, np.fromiter(chain.from_iterable(coded), np.uint32), np.cumsum([len(x) for x in coded], dtype=np.int64))
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the texts' bounds in them."""
         if len(self.number) > REMEMBERED_WORDS:
@@ -49,10 +90,7 @@ class WordCodes:
         known, every = self.number, list(chain.from_iterable(words))
         new = list(set(every).difference(known))
         if new:
-            coded = [x.ids for x in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            known.update(zip(new, range(len(known), len(known) + len(new))))
-            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(coded), np.uint32)])
-            self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum([len(x) for x in coded])])
+            self._learn(new)
         at = np.fromiter(map(known.__getitem__, every), np.int64, len(every))
         length = self.bounds[at + 1] - self.bounds[at]
         ends = np.concatenate([[0], np.cumsum(length)])
@@ -60,6 +98,12 @@ class WordCodes:
         return self.ids[place], ends[np.cumsum([0, *map(len, words)])]
 
 
+@lru_cache(maxsize=1)
+def word_codes(path: str) -> WordCodes:
+    """The codes of a tokenizer file; later tasks of a Python worker go on with them."""
+    return WordCodes(path)
+
+
 def binary_lengths(count: int, longest: int) -> list[int]:
     """``count`` as a sum of powers of two up to ``longest``, longest first."""
     rest = count % longest
@@ -68,7 +112,7 @@ def binary_lengths(count: int, longest: int) -> list[int]:
 
 def _packer(tokenizer: str, end_id: int, longest: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes = WordCodes(tokenizer)
+        codes = word_codes(tokenizer)
         for batch in batches:
             for part in (batch.slice(i, 200) for i in range(0, len(batch), 200)):
                 ids, bounds = codes.encode([text or "" for text in part["text"].to_pylist()])

@@ -20,6 +20,8 @@ from linepulse.llm.vector_dedup import link_vectors
 from linepulse.llm.warc import read_archives, read_record, write_archives
 
 ODD_TEXTS = [None, "", " \n", "a", "a", "Éa b's 12 <|endoftext|>", "word " * 9000, "x" * 5000]
+#: Words whose letters or marks the tokenizer cuts, joins or changes in uncommon ways, made up for the tests.
+ODD_WORDS = ["İstanbul Σας ΣΑΣ. J̌a ﬁne שּׁalom", "don't o'clock, a.b c.. d!? 12ab x\x00y \u3000b\u00a0c", "אַ אַ, E\u0301t\u00e9. \u0301a ⅷ ª ǅ ŉ. ẞ"]
 
 
 def test_top_k_matches_brute_force(spark):
@@ -52,11 +54,12 @@ def test_archives_round_trip(spark):
 
 
 def test_packing_keeps_every_token(spark):
-    frame = spark.createDataFrame(list(enumerate(ODD_TEXTS)), "doc_id long, text string")
+    texts = ODD_TEXTS + ODD_WORDS
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     pieces = pack_documents(frame, default_tokenizer(), longest=1024).orderBy("doc_id", "start").collect()
     plain = Tokenizer.from_file(default_tokenizer())
     assert len({p.sequence_id for p in pieces}) == len(pieces)
-    for doc, text in enumerate(ODD_TEXTS):
+    for doc, text in enumerate(texts):
         own = [p for p in pieces if p.doc_id == doc]
         ids = np.frombuffer(b"".join(bytes(p.ids) for p in own), "<u4").tolist()
         assert ids == plain.encode(text or "", add_special_tokens=False).ids + [2]
