@@ -11,13 +11,12 @@ from linepulse.llm.mixing import mix_sources
 from linepulse.llm.packing import pack_documents
 from linepulse.llm.seed_extend import remove_repeated_words
 from linepulse.llm.tables import keep, read_table
-from linepulse.llm.toxicity import score_toxicity
+from linepulse.llm.toxicity import labelled_examples, score_toxicity
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity is below one half."""
-    labels = read_table(spark, sf_dir, "labels").select("doc_id", "toxic")
-    examples = docs.select("doc_id", "text").join(labels, "doc_id")
+    examples = labelled_examples(docs, read_table(spark, sf_dir, "labels"))
     return score_toxicity(docs, examples).where("toxicity < 0.5").select(*docs.columns)
 
 

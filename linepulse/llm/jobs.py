@@ -16,7 +16,7 @@ from linepulse.llm.seed_extend import remove_repeated_words
 from linepulse.llm.suffix_dedup import remove_repeated_bytes
 from linepulse.llm.tables import read_table
 from linepulse.llm.top_k import exact_top_k
-from linepulse.llm.toxicity import score_toxicity
+from linepulse.llm.toxicity import labelled_examples, score_toxicity
 from linepulse.llm.vector_dedup import link_vectors
 from linepulse.llm.warc import read_archives, write_archives
 
@@ -58,8 +58,7 @@ def source_mix(spark: SparkSession, location: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, location: str) -> DataFrame:
     """Toxicity of every document, learnt from the labels of four folds in five."""
     documents = read_table(spark, location, "documents").select("doc_id", "text")
-    labels = read_table(spark, location, "labels").select("doc_id", "toxic")
-    examples = documents.join(labels.where(fold("doc_id", 5) != 0), "doc_id")
+    examples = labelled_examples(documents, read_table(spark, location, "labels").where(fold("doc_id", 5) != 0))
     return score_toxicity(documents, examples).select(
         "doc_id", (fold("doc_id", 5) == 0).alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"), "offending")

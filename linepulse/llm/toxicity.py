@@ -115,6 +115,17 @@ def _scorer(weights):
     return run
 
 
+def labelled_examples(documents: DataFrame, labels: DataFrame, per_label: int = 3000) -> DataFrame:
+    """The texts of about ``per_label`` documents of each label, to fit a model on.
+
+    ``labels`` has ``doc_id`` and ``toxic``.  Labels are picked before they meet the texts,
+    so their number is bounded and no text has to move for the join.  Null ids and
+    labels are left out.
+    """
+    known = labels.select("doc_id", "toxic").where("doc_id IS NOT NULL AND toxic IS NOT NULL")
+    return documents.select("doc_id", "text").join(F.broadcast(sample_per_label(known, "toxic", per_label)), "doc_id")
+
+
 def score_toxicity(documents: DataFrame, examples: DataFrame, per_label: int = 3000) -> DataFrame:
     """Add ``toxicity`` (0 to 1) and ``offending``, the sentences to blame, to documents.
 
