@@ -20,11 +20,15 @@ from linepulse.llm.tables import keep
 
 SUBSPACES = 8
 CODEWORDS = 128
-#: Vectors of one list that are compared at a time.
-BLOCK = 4000
+#: Most members, and most probes, of a list that meet in one task, but for chance.
+BLOCK = 40_000
+#: Pairs of a probe and a member that are looked at in one go.
+PAIRS = 2_000_000
 #: Probing reaches this many standard deviations of a partner's displacement, see ``_probes``.
 REACH = 2.5
-PLACES = "list int, block int, probe boolean, node long, copies long, vector array<double>"
+ASSIGNED = "node long, copies long, vector array<double>, draw long, own int, probed binary"
+SIZES = "list int, members long, probes long"
+PLACES = "list int, members int, probes int, probe boolean, node long, copies long, vector array<double>"
 LINKS = "node long, root long, links long"
 
 
@@ -64,27 +68,76 @@ def _probes(vectors: np.ndarray, centers: np.ndarray, radius: float) -> tuple[np
     return own, near
 
 
-def _placer(model, radius: float, blocks: int):
+def _assigner(model, radius: float):
+    """Add each vector's own list, and a bit for every list it probes."""
     def run(batches):
-        centers = model.value[0]
         for batch in batches:
             for part in (batch.slice(i, 2000) for i in range(0, len(batch), 2000)):
                 vectors = np.array(part["vector"].flatten()).reshape(len(part), -1)
-                own, near = _probes(vectors, centers, radius)
-                row, target = np.nonzero(near)
-                member = np.arange(len(part))
-                block = part["node"].to_numpy() % blocks
-                # Probes go to every block of a list, members to their own.
-                row, target = np.tile(row, blocks), np.tile(target, blocks)
-                where = np.repeat(np.arange(blocks), len(row) // blocks)
-                take = pa.array(np.concatenate([member, row]))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate([own, target]).astype(np.int32)), pa.array(np.concatenate([block, where]).astype(np.int32)),
-                     pa.array(np.arange(len(take)) >= len(member)), *(part[name].take(take) for name in ("node", "copies", "vector"))],
-                    ["list", "block", "probe", "node", "copies", "vector"])
+                own, near = _probes(vectors, model.value[0], radius)
+                probed = pa.array([bits.tobytes() for bits in np.packbits(near, axis=1)], pa.binary())
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(own.astype(np.int32)), probed],
+                                                 [*part.schema.names, "own", "probed"])
     return run
 
 
+def _probed(bits: pa.Array, lists: int) -> np.ndarray:
+    """Which lists each vector probes, from the bits that ``_assigner`` gives."""
+    packed = np.frombuffer(b"".join(bits.to_pylist()), np.uint8).reshape(len(bits), -1)
+    return np.unpackbits(packed, axis=1, count=lists).astype(bool)
+
+
+def _counter(lists: int):
+    def run(batches):
+        members, probes = np.zeros(lists, np.int64), np.zeros(lists, np.int64)
+        for batch in batches:
+            members += np.bincount(batch["own"].to_numpy(), minlength=lists)
+            for i in range(0, len(batch), 2000):
+                probes += _probed(batch["probed"].slice(i, 2000), lists).sum(0)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(lists, dtype=np.int32)), pa.array(members), pa.array(probes)],
+                                         ["list", "members", "probes"])
+    return run
+
+
+def _dealt(row: np.ndarray, target: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows and their lists, repeated for each of the list's blocks, and the blocks."""
+    times = blocks[target]
+    block = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+    return np.repeat(row, times), np.repeat(target, times), block
+
+
+def _placer(member_blocks: np.ndarray, probe_blocks: np.ndarray):
+    """Send every member of a list to all blocks of its probes, and every probe to all blocks of its members."""
+    def run(batches):
+        for batch in batches:
+            for part in (batch.slice(i, 2000) for i in range(0, len(batch), 2000)):
+                draw = part["draw"].to_numpy()
+                member, own, met = _dealt(np.arange(len(part)), part["own"].to_numpy(), probe_blocks)
+                probe, target, meets = _dealt(*np.nonzero(_probed(part["probed"], len(member_blocks))), member_blocks)
+                row, place = np.concatenate([member, probe]), np.concatenate([own, target])
+                members = np.concatenate([draw[member] % member_blocks[own], meets])
+                probes = np.concatenate([met, draw[probe] % probe_blocks[target]])
+                for some in (slice(i, i + 20_000) for i in range(0, len(row), 20_000)):
+                    take = pa.array(row[some])
+                    yield pa.RecordBatch.from_arrays(
+                        [*(pa.array(x[some].astype(np.int32)) for x in (place, members, probes)),
+                         pa.array(np.arange(len(row))[some] >= len(member)),
+                         *(part[name].take(take) for name in ("node", "copies", "vector"))],
+                        ["list", "members", "probes", "probe", "node", "copies", "vector"])
+    return run
+
+
+def place(assigned: DataFrame, lists: int, block: int = BLOCK) -> DataFrame:
+    """The members and probes of every list, in groups of about ``block`` of each at most.
+
+    A group has one ``list``, one block of its ``members`` and one of its ``probes``.
+    Lists are cut by their own counted sizes, so a crowded one makes more groups, not larger ones.
+    """
+    sizes = (assigned.mapInArrow(_counter(lists), SIZES).groupBy("list")
+             .agg(F.sum("members").alias("members"), F.sum("probes").alias("probes")).orderBy("list").toArrow())
+    return assigned.mapInArrow(_placer(*(1 + sizes[name].to_numpy() // block for name in ("members", "probes"))), PLACES)
+
+
 def table_distances(queries: np.ndarray, codes: np.ndarray, books: list[np.ndarray]) -> np.ndarray:
     """Squared distances from queries to coded members, summed from one table per subspace."""
     total = np.zeros((len(queries), len(codes)), np.float32)
@@ -94,6 +147,18 @@ def table_distances(queries: np.ndarray, codes: np.ndarray, books: list[np.ndarr
     return total
 
 
+def _close_pairs(vectors: np.ndarray, probe: np.ndarray, member: np.ndarray, near: np.ndarray,
+                 least: float) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs marked in ``near`` whose cosine is ``least`` or more, compared exactly."""
+    left, right = np.nonzero(near)
+    if len(left) > near.size // 16:
+        cosine = (vectors[probe] @ vectors[member].T)[left, right]
+    else:
+        cosine = np.einsum("ij,ij->i", vectors[probe[left]], vectors[member[right]])
+    close = cosine >= least
+    return probe[left[close]], member[right[close]]
+
+
 def _linker(model, least: float, radius: float):
     def link(table: pa.Table) -> pa.Table:
         centers, books = model.value
@@ -106,19 +171,18 @@ def _linker(model, least: float, radius: float):
         codes = np.stack([((book**2).sum(1) - 2 * part @ book.T).argmin(1) for part, book in zip(parts, books)], 1)
         coded = np.concatenate([book[code] for book, code in zip(books, codes.T)], 1)
         limit = (radius + np.sqrt(((residual - coded) ** 2).sum(1)) + 1e-3) ** 2
-        a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for some in (probe[i: i + 500] for i in range(0, len(probe), 500)):
-            left, right = np.nonzero(table_distances(vectors[some] - center, codes, books) <= limit)
-            left, right = some[left], member[right]
-            for i in range(0, len(left), 200_000):
-                x, y = left[i: i + 200_000], right[i: i + 200_000]
-                cosine = np.einsum("ij,ij->i", vectors[x], vectors[y])
-                same = (cosine >= least) & (field["node"][x] != field["node"][y])
-                a.append(x[same]), b.append(y[same])
-        a, b = np.concatenate(a), np.concatenate(b)
         nodes, row = np.unique(field["node"], return_inverse=True)
-        root = local_roots(len(nodes), row[a], row[b])
-        links = np.bincount(row[a], field["copies"][b], len(nodes)).astype(np.int64)
+        root, links = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
+        step = min(500, 1 + PAIRS // (1 + len(member)))
+        for some in (probe[i: i + step] for i in range(0, len(probe), step)):
+            near = table_distances(vectors[some] - center, codes, books) <= limit
+            x, y = _close_pairs(vectors, some, member, near, least)
+            a, b = row[x], row[y]
+            x, y, a, b = (part[a != b] for part in (x, y, a, b))
+            links += np.bincount(a, field["copies"][y], len(nodes)).astype(np.int64)
+            new = root[a] != root[b]
+            if new.any():
+                root = local_roots(len(nodes), root[a[new]], root[b[new]])[root]
         used = np.flatnonzero((links > 0) | (root != np.arange(len(nodes))))
         return pa.table({"node": nodes[used], "root": nodes[root[used]], "links": links[used]})
     return link
@@ -151,16 +215,16 @@ def link_vectors(vectors: DataFrame, least_cosine: float = 0.9, sample: int = 12
     if sizes is None:
         return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
                               F.lit(True).alias("kept"))
-    indexed = nodes.where(F.size("vector") == sizes["size"])
+    indexed = nodes.where(F.size("vector") == sizes["size"]).select("node", "copies", "vector", F.xxhash64("vector").alias("draw"))
     draw = F.pmod(F.xxhash64("node"), F.lit(1_000_003)) / F.lit(1_000_003.0)
     drawn = indexed.where(draw * sizes["count"] < sample).select("vector").toArrow()["vector"].combine_chunks()
     drawn = np.array(drawn.flatten()).reshape(len(drawn), -1) if len(drawn) else np.eye(1, sizes["size"])
     lists = max(1, min(sizes["count"] // list_size, len(drawn) // 20))
     model = spark.sparkContext.broadcast(train(drawn, lists))
     radius = (2 - 2 * least_cosine) ** 0.5
-    blocks = 1 + sizes["count"] // lists // BLOCK
-    placed = indexed.mapInArrow(_placer(model, radius, blocks), PLACES)
-    found = keep(placed.groupBy("list", "block").applyInArrow(_linker(model, least_cosine, radius), LINKS), "vector-links")
+    assigned = keep(indexed.mapInArrow(_assigner(model, radius), ASSIGNED), "vector-lists")
+    found = keep(place(assigned, len(model.value[0])).groupBy("list", "members", "probes")
+                 .applyInArrow(_linker(model, least_cosine, radius), LINKS), "vector-links", (assigned,))
 
     groups = components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
     known = (nodes.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left").join(groups, "node", "left")
