@@ -5,7 +5,7 @@ vector's centroid away is coded subspace by subspace, with the number of the nea
 codeword.  Every vector probes the lists that can hold its partners.  There its
 distances to all members are sums of table entries, one per subspace; members that
 are too far even with their coding error taken off are passed over, and the others
-are compared exactly.
+are compared exactly.  A link that only one end finds counts for both.
 """
 
 from __future__ import annotations
@@ -24,11 +24,11 @@ CODEWORDS = 128
 BLOCK = 40_000
 #: Pairs of a probe and a member that are looked at in one go.
 PAIRS = 2_000_000
-#: Probing reaches this many standard deviations of a partner's displacement, see ``_probes``.
+#: Probing reaches this many standard deviations of a partner's displacement, see ``probing_margins``.
 REACH = 2.5
 ASSIGNED = "node long, copies long, vector array<double>, draw long, own int, probed binary"
 SIZES = "list int, members long, probes long"
-PLACES = "list int, members int, probes int, probe boolean, node long, copies long, vector array<double>"
+PLACES = "list int, members int, probes int, probe boolean, node long, copies long, vector array<double>, own int, probed binary"
 LINKS = "node long, root long, links long"
 
 
@@ -52,18 +52,43 @@ def train(sample: np.ndarray, lists: int, seed: int = 1) -> tuple[np.ndarray, li
     return centers, [k_means(part, CODEWORDS, rng) for part in np.array_split(residual, SUBSPACES, axis=1)]
 
 
-def _probes(vectors: np.ndarray, centers: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
-    """Each vector's own list, and which lists it probes.
+def _nearest(vectors: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Squared distances to all centroids, less the vector's own square, and the nearest centroid."""
+    distance = (centers**2).sum(1) - 2 * vectors @ centers.T
+    return distance, distance.argmin(1)
+
+
+def _apart(centers: np.ndarray) -> np.ndarray:
+    """Distances between the centroids."""
+    square = (centers**2).sum(1)
+    return np.sqrt(np.maximum(square[:, None] + square - 2 * centers @ centers.T, 1e-12))
 
-    A partner lies in another list only if its displacement, at most ``radius`` long,
-    crosses the plane half way between the two centroids.  Along the plane's normal a
-    displacement of any direction has a deviation of ``radius / sqrt(dimensions)``.
+
+def probing_margins(sample: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """How far from the plane between two centroids a vector still probes the other list, in radii.
+
+    Partners in two lists lie on both sides of the plane half way between the
+    centroids, together no farther from it than their displacement reaches along the
+    plane's normal.  One of them is within half a radius, so a margin of one half
+    misses nothing.  Where vectors spread over many dimensions less will do: along a
+    normal, displacements are taken to deviate by the share that the sampled vectors
+    of both lists show, and at least as if all dimensions took part evenly.
     """
-    distance = (centers**2).sum(1) - 2 * vectors @ centers.T
-    own = distance.argmin(1)
-    apart = np.sqrt(np.maximum((centers**2).sum(1)[:, None] + (centers**2).sum(1) - 2 * centers @ centers.T, 1e-12))
-    crossing = (distance - distance.min(1)[:, None]) / (2 * apart[own])
-    near = crossing <= REACH * radius / vectors.shape[1] ** 0.5
+    own = _nearest(sample, centers)[1]
+    along, length = np.zeros((len(centers), len(centers))), np.zeros(len(centers))
+    for i, center in enumerate(centers):
+        residual = sample[own == i] - center
+        along[i] = ((residual @ (centers - center).T) ** 2).sum(0)
+        length[i] = (residual**2).sum()
+    share = (along + along.T) / np.maximum((length[:, None] + length) * _apart(centers) ** 2, 1e-12)
+    return np.minimum(REACH * np.sqrt(np.maximum(share, 1 / sample.shape[1])), 0.5)
+
+
+def _probes(vectors: np.ndarray, centers: np.ndarray, margins: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's own list, and which lists it probes: those whose border is near."""
+    distance, own = _nearest(vectors, centers)
+    crossing = (distance - distance.min(1)[:, None]) / (2 * _apart(centers)[own])
+    near = crossing <= margins[own] * radius + 1e-9
     near[np.arange(len(own)), own] = True
     return own, near
 
@@ -74,7 +99,7 @@ def _assigner(model, radius: float):
         for batch in batches:
             for part in (batch.slice(i, 2000) for i in range(0, len(batch), 2000)):
                 vectors = np.array(part["vector"].flatten()).reshape(len(part), -1)
-                own, near = _probes(vectors, model.value[0], radius)
+                own, near = _probes(vectors, model.value[0], model.value[2], radius)
                 probed = pa.array([bits.tobytes() for bits in np.packbits(near, axis=1)], pa.binary())
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(own.astype(np.int32)), probed],
                                                  [*part.schema.names, "own", "probed"])
@@ -83,7 +108,7 @@ def _assigner(model, radius: float):
 
 def _probed(bits: pa.Array, lists: int) -> np.ndarray:
     """Which lists each vector probes, from the bits that ``_assigner`` gives."""
-    packed = np.frombuffer(b"".join(bits.to_pylist()), np.uint8).reshape(len(bits), -1)
+    packed = np.frombuffer(b"".join(bits.to_pylist()), np.uint8).reshape(len(bits), (lists + 7) // 8)
     return np.unpackbits(packed, axis=1, count=lists).astype(bool)
 
 
@@ -122,8 +147,8 @@ def _placer(member_blocks: np.ndarray, probe_blocks: np.ndarray):
                     yield pa.RecordBatch.from_arrays(
                         [*(pa.array(x[some].astype(np.int32)) for x in (place, members, probes)),
                          pa.array(np.arange(len(row))[some] >= len(member)),
-                         *(part[name].take(take) for name in ("node", "copies", "vector"))],
-                        ["list", "members", "probes", "probe", "node", "copies", "vector"])
+                         *(part[name].take(take) for name in ("node", "copies", "vector", "own", "probed"))],
+                        ["list", "members", "probes", "probe", "node", "copies", "vector", "own", "probed"])
     return run
 
 
@@ -161,11 +186,14 @@ def _close_pairs(vectors: np.ndarray, probe: np.ndarray, member: np.ndarray, nea
 
 def _linker(model, least: float, radius: float):
     def link(table: pa.Table) -> pa.Table:
-        centers, books = model.value
-        field = {name: table[name].to_numpy() for name in ("probe", "node", "copies")}
+        centers, books, _ = model.value
+        field = {name: table[name].to_numpy() for name in ("probe", "node", "copies", "own")}
         vectors = np.array(table["vector"].combine_chunks().flatten()).reshape(len(table), -1)
         member, probe = np.flatnonzero(~field["probe"]), np.flatnonzero(field["probe"])
         center = centers[table["list"][0].as_py()]
+        # A member that probes the other's list finds the link there; for one that does not, it counts here.
+        finds = np.zeros((len(table), len(centers)), bool)
+        finds[member] = _probed(table["probed"].take(pa.array(member)), len(centers))
         residual = vectors[member] - center
         parts = np.array_split(residual, len(books), axis=1)
         codes = np.stack([((book**2).sum(1) - 2 * part @ book.T).argmin(1) for part, book in zip(parts, books)], 1)
@@ -180,6 +208,8 @@ def _linker(model, least: float, radius: float):
             a, b = row[x], row[y]
             x, y, a, b = (part[a != b] for part in (x, y, a, b))
             links += np.bincount(a, field["copies"][y], len(nodes)).astype(np.int64)
+            alone = ~finds[y, field["own"][x]]
+            links += np.bincount(b[alone], field["copies"][x[alone]], len(nodes)).astype(np.int64)
             new = root[a] != root[b]
             if new.any():
                 root = local_roots(len(nodes), root[a[new]], root[b[new]])[root]
@@ -220,10 +250,11 @@ def link_vectors(vectors: DataFrame, least_cosine: float = 0.9, sample: int = 12
     drawn = indexed.where(draw * sizes["count"] < sample).select("vector").toArrow()["vector"].combine_chunks()
     drawn = np.array(drawn.flatten()).reshape(len(drawn), -1) if len(drawn) else np.eye(1, sizes["size"])
     lists = max(1, min(sizes["count"] // list_size, len(drawn) // 20))
-    model = spark.sparkContext.broadcast(train(drawn, lists))
+    centers, books = train(drawn, lists)
+    model = spark.sparkContext.broadcast((centers, books, probing_margins(drawn, centers)))
     radius = (2 - 2 * least_cosine) ** 0.5
     assigned = keep(indexed.mapInArrow(_assigner(model, radius), ASSIGNED), "vector-lists")
-    found = keep(place(assigned, len(model.value[0])).groupBy("list", "members", "probes")
+    found = keep(place(assigned, len(centers)).groupBy("list", "members", "probes")
                  .applyInArrow(_linker(model, least_cosine, radius), LINKS), "vector-links", (assigned,))
 
     groups = components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
