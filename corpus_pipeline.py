@@ -9,6 +9,7 @@ from linepulse.llm.chosen_path import similar_documents
 from linepulse.llm.jobs import default_tokenizer
 from linepulse.llm.mixing import mix_sources
 from linepulse.llm.packing import pack_documents
+from linepulse.llm.repeats import with_key
 from linepulse.llm.seed_extend import remove_repeated_words
 from linepulse.llm.tables import keep, read_table
 from linepulse.llm.toxicity import labelled_examples, score_toxicity
@@ -21,8 +22,22 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each class of near copies: the one with the smallest id."""
-    return docs.join(similar_documents(docs).where("NOT kept").select("doc_id").distinct(), "doc_id", "left_anti")
+    """One row of each class of near copies: the one with the smallest id, null last.
+
+    Rows are told apart by id and text together, so repeated and missing ids do no
+    harm.  Texts without a word are copies of nothing, and stay.
+    """
+    keyed = with_key(docs)
+    linked = (similar_documents(keyed.select(F.col("text_key").alias("doc_id"), "text")).where("n_links > 0")
+              .select(F.col("doc_id").alias("text_key"), "class_id").distinct())
+    copies = keep(keyed.select("text_key", "doc_id").join(linked, "text_key")
+                  .groupBy("class_id", "text_key", "doc_id").agg(F.count("*").alias("times")), "near-copies")
+    first = copies.groupBy("class_id").agg(F.min(F.struct(
+        F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_key", "times")).alias("row")).select("row.*")
+    gone = copies.join(first.where("times = 1"), "text_key", "left_anti").select("text_key")
+    # Rows equal in id and text go together; one of them comes back.
+    back = keyed.join(first.where("times > 1"), "text_key", "left_semi").dropDuplicates(["text_key"])
+    return keyed.join(gone, "text_key", "left_anti").unionByName(back).select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
