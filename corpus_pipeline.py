@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linepulse.llm.chosen_path import similar_documents
 from linepulse.llm.jobs import default_tokenizer
 from linepulse.llm.mixing import mix_sources
-from linepulse.llm.packing import pack_documents
+from linepulse.llm.packing import pack_documents, stored_by_length
 from linepulse.llm.repeats import with_key
 from linepulse.llm.seed_extend import remove_repeated_words
 from linepulse.llm.tables import keep, read_table
@@ -57,8 +57,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token sequences of power-of-two lengths."""
-    return pack_documents(docs, default_tokenizer())
+    """Token sequences of power-of-two lengths, stored by length."""
+    return stored_by_length(pack_documents(docs, default_tokenizer()))
 
 
 STAGES = [

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from linepulse.llm.chosen_path import similar_documents
 from linepulse.llm.language_id import identify_language
 from linepulse.llm.mixing import mix_sources
-from linepulse.llm.packing import pack_documents
+from linepulse.llm.packing import pack_documents, stored_by_length
 from linepulse.llm.sampling import fold
 from linepulse.llm.seed_extend import remove_repeated_words
 from linepulse.llm.suffix_dedup import remove_repeated_bytes
@@ -46,7 +46,7 @@ def archived_pages(spark: SparkSession, location: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, location: str) -> DataFrame:
     """Documents as token sequences of power-of-two lengths, with a checksum of the ids."""
-    pieces = pack_documents(read_table(spark, location, "documents"), default_tokenizer())
+    pieces = stored_by_length(pack_documents(read_table(spark, location, "documents"), default_tokenizer()))
     return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 

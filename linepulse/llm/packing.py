@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from linepulse.session import run_dir
+
 #: Words whose ids a Python worker remembers at a time; beyond it the memory starts anew.
 REMEMBERED_WORDS = 1_000_000
 #: Plain words that are encoded in one go.
@@ -151,4 +153,13 @@ def pack_documents(documents: DataFrame, tokenizer: str, end_id: int = 2, longes
 
 def write_by_length(pieces: DataFrame, path: str) -> None:
     """Store sequences with one folder per length, from which equal-length batches are read."""
-    pieces.write.partitionBy("length").parquet(path)
+    pieces.write.partitionBy("length").option("compression", "zstd").parquet(path)
+
+
+def stored_by_length(pieces: DataFrame) -> DataFrame:
+    """The same sequences, stored by length in a new shared folder and read from there."""
+    path = run_dir(pieces.sparkSession, "sequences")
+    write_by_length(pieces, path)
+    stored = pieces.sparkSession.read.schema(pieces.schema).parquet(path).select(*pieces.columns)
+    stored._stored_in = path
+    return stored
