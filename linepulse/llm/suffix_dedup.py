@@ -44,12 +44,16 @@ def _sorted_ranks(high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def suffix_order(data: np.ndarray) -> tuple[np.ndarray, list[tuple[int, np.ndarray]]]:
-    """The suffix array by prefix doubling, and the ranks by prefixes of each length."""
+    """The suffix array by prefix doubling, and the ranks by prefixes of each length.
+
+    What follows the text's end is smaller than any byte, so no two suffixes are equal.
+    """
     padded = np.zeros(len(data) + 5, np.uint64)
     padded[: len(data)] = data
+    padded[: len(data)] += np.uint64(1)
     first = np.zeros(len(data), np.uint64)
     for i in range(5):
-        first = (first << np.uint64(8)) | padded[i: i + len(data)]
+        first = first * np.uint64(257) + padded[i: i + len(data)]
     order, ranks = _sorted_ranks(first >> np.uint64(20), first & np.uint64(2**20 - 1))
     length, levels = 5, [(5, ranks)]
     while len(data) and int(ranks.max()) < len(data) - 1:

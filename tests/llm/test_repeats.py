@@ -92,10 +92,17 @@ def test_empty_table(spark):
     assert remove_repeated_words(frame).count() == 0
 
 
+def test_equal_texts_of_the_least_length(spark):
+    """Two texts that are one window each, so that their bucket ends in zero bytes."""
+    frame = spark.createDataFrame([(1, "ab" * 100), (2, "ab" * 100), (3, "ab" * 99)], "doc_id long, text string")
+    assert {r.doc_id: r.n_removed for r in remove_repeated_bytes(frame).collect()} == {1: 200, 2: 200, 3: 0}
+
+
 def test_longest_matches():
     rng = np.random.default_rng(3)
-    for letters, size in ((2, 300), (4, 1), (1, 40), (3, 500)):
-        data = rng.integers(0, letters, size).astype(np.uint8)
+    cases = [rng.integers(0, letters, size) for letters, size in ((2, 300), (4, 1), (1, 40), (3, 500))]
+    for data in [*cases, np.append(cases[0], [0, 0, 0]), np.full(30, 255)]:
+        data, size = data.astype(np.uint8), len(data)
         text = data.tobytes()
         want = [max((k for j in range(size) if j != i for k in [_common(text, i, j)]), default=0) for i in range(size)]
         assert longest_matches(data).tolist() == want
