@@ -14,8 +14,9 @@ def fold(key: str, folds: int) -> Column:
 def sample_per_label(rows: DataFrame, label: str, per_label: int) -> DataFrame:
     """About ``per_label`` rows of each label, or all where there are fewer.
 
-    Rows are picked by a hash of their columns, so reruns agree.
+    Rows are picked by a hash of their columns, so reruns agree.  Labels are few: their
+    counts go to every task, and no row moves.
     """
     counts = rows.groupBy(label).agg(F.count("*").alias("label_rows"))
     draw = F.pmod(F.xxhash64(F.lit(17), *rows.columns), F.lit(1_000_003)) / F.lit(1_000_003.0)
-    return (rows.join(counts, label).where(draw * F.col("label_rows") < per_label).drop("label_rows"))
+    return (rows.join(F.broadcast(counts), label).where(draw * F.col("label_rows") < per_label).drop("label_rows"))
