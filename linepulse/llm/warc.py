@@ -187,5 +187,7 @@ def read_archives(index: DataFrame) -> DataFrame:
 
     Returns ``page_id, payload_bytes, payload_digest`` (hexadecimal SHA-1 of the full
     payload), ``record_type, refers_to`` (of revisits) and ``payload`` (of responses).
+    Each bundle is read by a task of its own.
     """
-    return index.select("path").distinct().mapInArrow(_reader, RECORDS)
+    bundles = index.select("path").distinct()
+    return bundles.repartition(max(1, bundles.count())).mapInArrow(_reader, RECORDS)
