@@ -137,22 +137,25 @@ def repeated_ranges(texts: DataFrame, how: Repeats) -> DataFrame:
     seeds = texts.select("text_key", "text").mapInArrow(_seeds(how), SEEDS)
     # Stored first, so that the join below sees two plain inputs and can split a common anchor.
     repeated = keep(seeds.groupBy("seed").count().where("count > 1").select("seed"), "repeat-seeds")
-    places = keep(seeds.join(repeated, "seed", "left_semi"), "repeat-places", (repeated,))
+    places = keep(seeds.join(repeated, "seed", "left_semi").groupBy(*seeds.columns).agg(F.count("*").alias("rows")),
+                  "repeat-places", (repeated,))
 
     classes = places.groupBy("seed", "context").agg(
-        F.count("*").alias("copies"), F.min(F.struct("text_key", "at", "before", "after")).alias("where"))
+        F.sum("rows").alias("copies"), F.min(F.struct("text_key", "at", "before", "after")).alias("where"))
     chosen = classes.groupBy("where.text_key").agg(F.collect_list(F.struct(
         "seed", "context", "copies", "where.at", "where.before", "where.after")).alias("wanted"))
-    contexts = keep(texts.select("text_key", "text").join(chosen, "text_key")
-                    .select("text", "wanted").mapInArrow(_contexts(how), CONTEXTS), "repeat-contexts")
+    # Of equal rows one is enough; the join has brought them together.
+    holders = texts.select("text_key", "text").join(chosen, "text_key").groupBy("text_key").agg(
+        F.first("text").alias("text"), F.first("wanted").alias("wanted"))
+    contexts = keep(holders.select("text", "wanted").mapInArrow(_contexts(how), CONTEXTS), "repeat-contexts")
 
-    crowded = (contexts.groupBy("seed").count().where(F.col("count") > how.most_contexts).select("seed"))
+    crowded = keep(contexts.groupBy("seed").count().where(F.col("count") > how.most_contexts).select("seed"), "repeat-crowded")
     size = contexts.agg(F.sum(F.length("content"))).first()[0] or 0
     buckets = 1 + size // BUCKET_BYTES
     marks = (contexts.join(crowded, "seed", "left_anti")
              .groupBy(F.pmod("seed", F.lit(buckets)).alias("bucket"))
              .applyInArrow(how.resolve, MARKS))
-    marks = keep(marks.unionByName(_crowded_marks(contexts.join(crowded, "seed", "left_semi"), how)), "repeat-marks", (contexts,))
+    marks = keep(marks.unionByName(_crowded_marks(contexts.join(crowded, "seed", "left_semi"), how)), "repeat-marks", (contexts, crowded))
     ranges = (places.join(marks, ["seed", "context"])
             .groupBy("text_key").agg(F.collect_set(F.struct(
                 (F.col("at") + F.col("first")).alias("start"),

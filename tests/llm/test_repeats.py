@@ -86,6 +86,14 @@ def test_repeated_and_null_ids(spark):
     assert found == [(1, 0), (12, 12), (13, 12), (16, 16), (16, 16)]
 
 
+def test_many_equal_rows(spark):
+    """Rows equal in id and text are two places each, and cost no more than their number."""
+    rows = [(1, " ".join(map(str, range(400))))] * 5000 + [(2, " ".join(map(str, range(100, 900))))]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {(r.doc_id, r.n_removed) for r in remove_repeated_words(frame).select("doc_id", "n_removed").distinct().collect()} == {(1, 400), (2, 300)}
+    assert remove_repeated_bytes(frame).where("n_removed = n_bytes").count() == 5000
+
+
 def test_empty_table(spark):
     frame = spark.createDataFrame([], "doc_id long, text string")
     assert remove_repeated_bytes(frame).count() == 0
