@@ -1,9 +1,10 @@
 """Mix sources to target weights by Pareto order sampling, in built-in functions only.
 
 A source whose target exceeds its size is taken whole as often as it fits; this
-leaves a share between 0 and 1 to sample.  Documents are ranked by random odds
-divided by their inclusion odds, and the first of each source are taken until
-the share is reached.  Ranks come from a hash of the document, so reruns agree.
+leaves a share between 0 and 1 to sample.  A document's chance to be in the sample
+is in proportion to its size.  Documents are ranked by random odds divided by these
+inclusion odds, and the first of each source are taken until the share is reached.
+Ranks come from a hash of the document, so reruns agree.
 
 No step orders a whole source in one task: sizes are added up per slice of the
 rank range, the slice where the target falls is found, and only that slice is
@@ -20,6 +21,8 @@ from linepulse.llm.tables import keep
 WORD = r"[^\x20\x09-\x0D]+"
 #: Slices of the rank range at each of the two levels.
 SLICES = 4096
+#: Documents too large to be left out keep different ranks.
+MOST_CERTAIN = 1 - 1e-9
 
 
 def source_targets(sources: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most_copies: int = 3) -> DataFrame:
@@ -63,24 +66,27 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), mo
 
     Null texts have size 0, and documents of size 0 are taken as their source's
     whole copies.  A null source is a source.  Rows equal in id, source and size are
-    ranked alike and ordered arbitrarily among themselves.  An empty table gives no rows.
+    numbered, and each is drawn by itself.  An empty table gives no rows.
     """
-    sizes = keep(documents.select(
-        "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
-        .withColumn("u", _uniform("doc_id", "size", seed=seed)), "mix-sizes")
+    counted = documents.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+    sizes = keep(counted.groupBy("doc_id", "source", "size").agg(F.count("*").alias("rows"))
+                 .select("doc_id", "source", "size", F.explode(F.sequence(F.lit(1), F.col("rows"))).alias("number"))
+                 .withColumn("u", _uniform("doc_id", "size", "number", seed=seed)).drop("number"), "mix-sizes")
     sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    squares = sizes.groupBy("source").agg(F.sum(F.col("size").cast("double") * F.col("size")).alias("squares"))
     factor = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
+    shares = source_targets(sources, weights, most_copies)
     targets = keep(
-        source_targets(sources, weights, most_copies)
+        shares.join(squares, shares.source.eqNullSafe(squares.source)).drop(squares.source)
         .withColumn("whole", F.least(F.floor(factor + 1e-12), F.lit(most_copies)).cast("long"))
-        .withColumn("part", F.floor(F.greatest(F.col("target") - F.col("whole") * F.col("source_size"), F.lit(0.0))))
-        .withColumn("inclusion", F.when(F.col("source_size") > 0, F.col("part") / F.col("source_size")).otherwise(F.lit(0.0))),
+        .withColumn("part", F.floor(F.greatest(F.col("target") - F.col("whole") * F.col("source_size"), F.lit(0.0)))),
         "mix-targets")
 
+    chance = F.when(F.col("squares") > 0, F.least(F.col("part") * F.col("size") / F.col("squares"), F.lit(MOST_CERTAIN)))
     odds = (F.col("u") / (1 - F.col("u"))) * (1 - F.col("inclusion")) / F.col("inclusion")
     position = F.when(F.col("inclusion") > 0, odds / (1 + odds)) * SLICES
     ranked = (sizes.join(targets, sizes.source.eqNullSafe(targets.source)).drop(targets.source)
-              .withColumn("position", position).withColumn("slice", F.floor("position"))
+              .withColumn("inclusion", F.coalesce(chance, F.lit(0.0))).withColumn("position", position).withColumn("slice", F.floor("position"))
               .withColumn("fine", F.floor((F.col("position") - F.col("slice")) * SLICES)))
 
     def cut(rows: DataFrame, level: str, room: str) -> DataFrame:

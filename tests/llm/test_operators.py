@@ -78,6 +78,35 @@ def test_mix_comes_near_its_targets(spark):
     assert (abs(shared.taken - shared.target) <= 0.02 * shared.target + 5).all()
 
 
+def plain_targets(sizes, weights=(5, 2, 1), most=3):
+    """Targets by sharing again and again what full sources leave, as one would by hand."""
+    names = sorted(sizes, key=lambda name: (name is None, name or ""))
+    weight = {name: weights[i % len(weights)] for i, name in enumerate(names)}
+    full = set()
+    while True:
+        rest = sum(sizes.values()) - sum(most * sizes[name] for name in full)
+        share = {name: rest * weight[name] / sum(weight[n] for n in names if n not in full) for name in names if name not in full}
+        over = {name for name, target in share.items() if target > most * sizes[name]}
+        if not over:
+            return share | {name: most * sizes[name] for name in full}
+        full |= over
+
+
+def test_mix_draws_equal_rows_one_by_one(spark):
+    """A thousand rows equal in id, source and text, beside other sources."""
+    rows = [(7, "a", "w " * 20)] * 1000 + [(i, "b", "w " * (i % 50)) for i in range(400)] + [(1, "c", "w " * 300), (2, None, "w")]
+    found = mix_sources(spark.createDataFrame(rows, "doc_id long, source string, text string")).toPandas()
+    assert len(found) == len(rows)
+    by = found.assign(source=found.source.where(found.source.notna(), None)).groupby("source", dropna=False)
+    want = plain_targets({None if name != name else name: int(own["size"].sum()) for name, own in by})
+    for name, own in by:
+        name = None if name != name else name
+        assert own.target.iloc[0] == pytest.approx(want[name])
+        assert abs(own.taken.sum() - want[name]) <= own["size"].max()
+    drawn = found[(found.source == "b") & (found.copies > found.copies.min())]
+    assert drawn["size"].mean() > found[found.source == "b"]["size"].mean()
+
+
 def test_held_out_accuracy(spark, data_root):
     location = os.path.join(data_root, "sf0.1")
     documents = read_table(spark, location, "documents").select("doc_id", "text", "lang")
