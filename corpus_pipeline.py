@@ -34,9 +34,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
                   .groupBy("class_id", "text_key", "doc_id").agg(F.count("*").alias("times")), "near-copies")
     first = copies.groupBy("class_id").agg(F.min(F.struct(
         F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_key", "times")).alias("row")).select("row.*")
-    gone = copies.join(first.where("times = 1"), "text_key", "left_anti").select("text_key")
+    first = keep(first, "near-copies-first")
+    # Stored, so that their sizes are known and texts only move where these keys are too many to send around.
+    gone = keep(copies.join(first.where("times = 1"), "text_key", "left_anti").select("text_key"), "near-copies-gone")
+    equal = keep(first.where("times > 1").select("text_key"), "near-copies-equal")
     # Rows equal in id and text go together; one of them comes back.
-    back = keyed.join(first.where("times > 1"), "text_key", "left_semi").dropDuplicates(["text_key"])
+    back = keyed.join(equal, "text_key", "left_semi").dropDuplicates(["text_key"])
     return keyed.join(gone, "text_key", "left_anti").unionByName(back).select(*docs.columns)
 
 
