@@ -83,6 +83,12 @@ def report_hours_range(span: ReportSpan) -> tuple[Column, Column]:
     return ntz(span.first_hour_end), ntz(span.last_hour_end)
 
 
+def sent_at(shift_date: Column, shift: Column, lag_hours: int = REPORT_LAG_HOURS) -> Column:
+    """When the report of a shift goes out: the first full hour at which :func:`due_shifts` names it."""
+    hour = F.when(shift == 1, 8).when(shift == 2, 16).otherwise(0)
+    return add_hours(date_start(shift_date), hour + lag_hours)
+
+
 def due_shifts(run_times: DataFrame, lag_hours: int = REPORT_LAG_HOURS,
                time_column: str = "run_time") -> DataFrame:
     """The date and shift each report run is due to report.

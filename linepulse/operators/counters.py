@@ -98,7 +98,8 @@ def due_hours(counters: DataFrame, calendar: DataFrame, span: ReportSpan) -> Dat
 
 def missing_hours(counters: DataFrame, calendar: DataFrame, span: ReportSpan) -> DataFrame:
     """Due counter hours that no row of the line rounds to."""
-    return due_hours(counters, calendar, span).join(counter_hours(counters), ["line", "hour_end"], "left_anti")
+    present = counter_hours(counters_of_span(counters, span))
+    return due_hours(counters, calendar, span).join(present, ["line", "hour_end"], "left_anti")
 
 
 def filler_rows(missing: DataFrame) -> DataFrame:
@@ -122,7 +123,7 @@ def fill_missing_hours(counters: DataFrame, calendar: DataFrame, span: ReportSpa
     """A complete hourly series per line: the kept row of each due hour, or a zero filler row."""
     carried = ["hour", "sch_rate", "is_24_7", "cnt", "time_stp", "time_setup", "time_break", "time_runout"]
     due = due_hours(counters, calendar, span).select("line", "hour_end")
-    kept = kept_counters(counters, carried).drop("n_rows")
+    kept = kept_counters(counters_of_span(counters, span), carried).drop("n_rows")
     joined = due.join(kept, ["line", "hour_end"], "left")
     filled = F.col("t_stamp").isNull()
     fill = {"hour": F.hour(F.col("hour_end")).cast("int"), "t_stamp": F.col("hour_end"),

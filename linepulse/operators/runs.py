@@ -100,9 +100,8 @@ def like_to_regex(pattern: str) -> str:
     return "(?is)^" + "".join(out) + "$"
 
 
-def select_lines(df: DataFrame, lines: list[str] | None = None, pattern: str | None = None,
-                 column: str = "line") -> DataFrame:
-    """Keep rows whose line is one of ``lines`` or matches a LIKE-style ``pattern``.
+def on_lines(lines: list[str] | None = None, pattern: str | None = None, column: str = "line") -> Column:
+    """Whether a row's line is one of ``lines`` and matches a LIKE-style ``pattern``, where these are given.
 
     Trailing spaces of the line are ignored and case does not matter for the
     pattern.  The beginnings of chosen lines reach the Parquet scan as pushed filters.
@@ -114,7 +113,13 @@ def select_lines(df: DataFrame, lines: list[str] | None = None, pattern: str | N
         cond = reduce(Column.__or__, begins, F.lit(False)) & F.rtrim(column).isin(wanted)
     if pattern is not None:
         cond = cond & F.rtrim(F.col(column)).rlike(like_to_regex(pattern))
-    return df.where(cond)
+    return cond
+
+
+def select_lines(df: DataFrame, lines: list[str] | None = None, pattern: str | None = None,
+                 column: str = "line") -> DataFrame:
+    """Keep the rows of the chosen lines (see :func:`on_lines`)."""
+    return df.where(on_lines(lines, pattern, column))
 
 
 def is_off(job: Column | None = None) -> Column:

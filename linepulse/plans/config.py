@@ -22,6 +22,9 @@ REQUESTED_PERIOD = ReportSpan(first_date=date(2025, 6, 9), last_date=date(2025,
 #: The report is due this many hours after a shift ends.
 REPORT_DELAY_HOURS = 72
 
+#: When the scheduled report job runs, unless told otherwise.
+REPORT_RUN_TIME = datetime(2025, 6, 19, 0, 30, 0)
+
 #: First and last report run times of the due-report schedule (hourly runs).
 FIRST_RUN_TIME = datetime(2025, 6, 5, 0, 0, 0)
 LAST_RUN_TIME = datetime(2025, 7, 2, 23, 0, 0)

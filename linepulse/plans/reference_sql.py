@@ -24,6 +24,10 @@ DEPENDS = {
     "daily_line_totals": ["hourly_report", "rounded_hours", "shift_totals"],
     "line_attainment": ["hourly_report", "rounded_hours", "shift_totals"],
     "order_report": ["line_timeline", "warehouse_by_job"],
+    "rate_review": ["line_timeline"],
+    "breakdown_free_time": ["line_timeline"],
+    "report_corrections": ["hourly_report"],
+    "shift_data_issues": ["hourly_report", "line_timeline", "missing_hours", "shift_windows"],
     "worst_shifts_top10": ["hourly_report", "rounded_hours", "shift_totals"],
 }
 

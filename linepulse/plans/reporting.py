@@ -21,7 +21,7 @@ from linepulse.operators.intervals import expand_to_hours, job_hours as expand_j
 from linepulse.operators.intervals import off_hours as pair_off_hours
 from linepulse.params import ReportSpan
 from linepulse.plans.config import (FIRST_RUN_TIME, LAST_RUN_TIME, LINE_PATTERN, OFF_TIME_LINES,
-                                    REPORT_DELAY_HOURS, REPORTING_PERIOD, REQUESTED_LINES, REQUESTED_PERIOD)
+                                    REPORT_DELAY_HOURS, REPORT_RUN_TIME, REPORTING_PERIOD, REQUESTED_LINES, REQUESTED_PERIOD)
 from linepulse.session import run_dir
 from linepulse.sources.sinks import read_partitioned, write_reports
 from linepulse.sources.tables import PlantTables, load_plant_tables
@@ -130,17 +130,18 @@ def shift_report(spark: SparkSession, location: str, span: ReportSpan = REPORTIN
     return store_shift_reports(reports, report_path or run_dir(spark, "shift-reports"))
 
 
-def tables_of_lines(tables: PlantTables, pattern: str) -> PlantTables:
-    """The plant tables cut down to the lines matching a LIKE-style pattern."""
-    logged = F.rtrim(F.expr("substring(lineid, 2)")).rlike(J.like_to_regex(pattern))
+def tables_of_lines(tables: PlantTables, pattern: str | None = None, lines: list[str] | None = None) -> PlantTables:
+    """The plant tables cut down to the lines that match a LIKE-style pattern or are listed."""
+    choice = {"pattern": pattern, "lines": lines}
+    logged = tables.time_log.withColumn("line", F.expr("substring(lineid, 2)"))
     return tables.replace(
-        job_runs=J.select_lines(tables.job_runs, pattern=pattern), time_log=tables.time_log.where(logged),
-        hourly_counters=J.select_lines(tables.hourly_counters, pattern=pattern),
-        print_log=J.select_lines(tables.print_log, pattern=pattern))
+        job_runs=J.select_lines(tables.job_runs, **choice), time_log=J.select_lines(logged, **choice).drop("line"),
+        hourly_counters=J.select_lines(tables.hourly_counters, **choice), print_log=J.select_lines(tables.print_log, **choice))
 
 
-def store_reports_of_lines(reports: DataFrame, path: str, pattern: str) -> DataFrame:
-    """Replace the stored reports of the matching lines, shift by shift, and return the new ones.
+def store_reports_of_lines(reports: DataFrame, path: str, pattern: str | None = None,
+                           lines: list[str] | None = None) -> DataFrame:
+    """Replace the stored reports of the matching or listed lines, shift by shift, and return the new ones.
 
     A partition of the report table holds a shift of every line, so the other lines'
     reports are merged in first.  The merged shifts are stored aside before they
@@ -151,7 +152,7 @@ def store_reports_of_lines(reports: DataFrame, path: str, pattern: str) -> DataF
     reports.write.parquet(new_path)
     new = spark.read.schema(schema).parquet(new_path)
     if table_exists(spark, path):
-        others = read_partitioned(spark, path, schema).where(~F.rtrim("line").rlike(J.like_to_regex(pattern)))
+        others = read_partitioned(spark, path, schema).where(~J.on_lines(lines, pattern))
         shifts = new.select("shift_date", "shift").distinct()
         new.unionByName(others.join(shifts, ["shift_date", "shift"], "left_semi")).write.parquet(merged_path)
         write_reports(spark.read.schema(schema).parquet(merged_path), path)
@@ -167,6 +168,22 @@ def requested_shift_reports(spark: SparkSession, location: str, pattern: str = R
     return store_reports_of_lines(reports, report_path or run_dir(spark, "shift-reports"), pattern)
 
 
+def report_run(spark: SparkSession, location: str, run_time: datetime = REPORT_RUN_TIME, lines: list[str] | None = None,
+               report_path: str | None = None) -> DataFrame:
+    """The scheduled report job: make and store the reports of the shift that is due at ``run_time``.
+
+    Runs that are still open count up to the run time, and prints as they stood then, so a rerun with the same
+    time gives the same reports.  ``lines`` are all lines unless listed.  Stored reports of other
+    lines and shifts stay; a shift without data gives none.
+    """
+    due = C.due_shifts(spark.range(1).select(ntz(run_time).alias("run_time"))).first()
+    span = ReportSpan(due.shift_date, due.shift_date, as_of=run_time)
+    tables = load_plant_tables(spark, location)
+    known = tables.replace(print_log=tables.print_log.where(F.col("logged_at") <= ntz(run_time)))
+    reports = shift_reports_of(tables_of_lines(known, lines=lines), span).where(F.col("shift") == due.shift)
+    return store_reports_of_lines(reports, report_path or run_dir(spark, "shift-reports"), lines=lines)
+
+
 def run_schedule(spark: SparkSession, first: datetime, last: datetime) -> DataFrame:
     """Hourly report run times from ``first`` to ``last`` inclusive."""
     return spark.range(1).select(F.explode(F.sequence(ntz(first), ntz(last), F.expr("INTERVAL 1 HOUR")))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from linepulse.session import run_dir
 from linepulse.sources.schemas import HOURLY_COUNTERS
 from linepulse.sources.tables import conform
 
@@ -57,3 +58,13 @@ def append_counters(rows: DataFrame, path: str, stored: DataFrame, staging_path:
     staged = conform(rows.sparkSession.read.schema(HOURLY_COUNTERS).parquet(staging_path), HOURLY_COUNTERS)
     staged.write.mode("append").parquet(path)
     return staged
+
+
+def stored(frame: DataFrame, purpose: str) -> DataFrame:
+    """Write an intermediate result to the session's shared folder and return it as read from there.
+
+    For results that several later steps read: they start from the stored rows, also after an executor is lost.
+    """
+    path = run_dir(frame.sparkSession, purpose)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

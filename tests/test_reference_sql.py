@@ -2,11 +2,11 @@
 
 import pytest
 
-from linepulse.plans import analysis, ingest, orders, reporting
+from linepulse.plans import analysis, ingest, orders, reporting, review
 from linepulse.plans.reference_sql import reference_sql, statement_names
 from duckdb_check import assert_same
 
-MODULES = [reporting, analysis, ingest, orders]
+MODULES = [reporting, analysis, ingest, orders, review]
 JOBS = {name: getattr(m, name) for name in statement_names() for m in MODULES
         if getattr(getattr(m, name, None), "__module__", None) == m.__name__}
 
