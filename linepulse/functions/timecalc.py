@@ -1,9 +1,9 @@
 """Zone-free time arithmetic on ``timestamp_ntz`` columns.
 
 Plant times are wall-clock times with no zone.  Every helper here works on
-microseconds since 1970-01-01 00:00 of that clock, obtained with
-``timestamp_diff``, so no result depends on the session time zone and all of
-it stays inside generated code.
+microseconds since 1970-01-01 00:00 of that clock, put together from the date and
+clock fields, so no result depends on the session time zone and all of it stays
+inside generated code.  (``timestamp_diff`` would read both times in that zone.)
 
 The report counts *boundaries crossed* rather than elapsed time: from
 08:00:59 to 08:01:00 is one minute.  ``minute_boundaries`` and
@@ -22,10 +22,6 @@ US_PER_MINUTE = 60 * US_PER_SECOND
 US_PER_HOUR = 60 * US_PER_MINUTE
 
 
-def epoch() -> Column:
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-
 def ntz(value: datetime | date | str) -> Column:
     """A ``timestamp_ntz`` literal."""
     if isinstance(value, datetime):
@@ -37,27 +33,19 @@ def ntz(value: datetime | date | str) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
-def micros(ts: Column) -> Column:
-    """Microseconds since the epoch of the plant clock."""
-    return F.timestamp_diff("MICROSECOND", epoch(), ts)
-
-
-def from_micros(us: Column) -> Column:
-    return F.timestamp_add("MICROSECOND", us, epoch())
-
-
-def _floor_us(ts: Column, unit_us: int) -> Column:
-    us = micros(ts)
-    return us - F.pmod(us, F.lit(unit_us))
+def whole_minutes(ts: Column) -> Column:
+    """Minutes begun since the epoch of the plant clock."""
+    return (F.unix_date(F.to_date(ts)).cast("long") * 24 + F.hour(ts)) * 60 + F.minute(ts)
 
 
-def floor_to(ts: Column, unit_us: int) -> Column:
-    """Truncate to a whole unit (second, minute or hour)."""
-    return from_micros(_floor_us(ts, unit_us))
+def micros(ts: Column) -> Column:
+    """Microseconds since the epoch of the plant clock."""
+    return whole_minutes(ts) * US_PER_MINUTE + (F.extract(F.lit("SECOND"), ts) * US_PER_SECOND).cast("long")
 
 
 def floor_hour(ts: Column) -> Column:
-    return floor_to(ts, US_PER_HOUR)
+    """Truncate to the whole hour."""
+    return F.timestamp_add("HOUR", F.hour(ts), F.to_date(ts).cast("timestamp_ntz"))
 
 
 def nearest_hour(ts: Column) -> Column:
@@ -67,12 +55,12 @@ def nearest_hour(ts: Column) -> Column:
 
 def minute_boundaries(a: Column, b: Column) -> Column:
     """Minute boundaries crossed from ``a`` to ``b`` (negative if ``b`` is earlier)."""
-    return ((_floor_us(b, US_PER_MINUTE) - _floor_us(a, US_PER_MINUTE)) / US_PER_MINUTE).cast("long")
+    return whole_minutes(b) - whole_minutes(a)
 
 
 def second_boundaries(a: Column, b: Column) -> Column:
     """Second boundaries crossed from ``a`` to ``b``."""
-    return ((_floor_us(b, US_PER_SECOND) - _floor_us(a, US_PER_SECOND)) / US_PER_SECOND).cast("long")
+    return minute_boundaries(a, b) * 60 + F.second(b) - F.second(a)
 
 
 def add_minutes(ts: Column, minutes: Column | int) -> Column:

@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -92,13 +92,34 @@ def counter_upsert_stream(counters: DataFrame, target: str, checkpoint: str,
 # ---- windows that close after a delay ----------------------------------------------------------
 
 def _land_hours(batch: DataFrame, root: str, batch_id: int) -> tuple[datetime | None, datetime | None]:
-    """Land a batch's counter hours; return the latest hour seen before it and with it."""
+    """Land a batch's counter hours; return the latest hour seen before it and with it.
+
+    Each batch notes its latest hour in a row of its own, so that no batch reads all hours.
+    """
     hours = snap_to_hour(batch).select("line", "hour_end").distinct()
     write_batch_partition(hours.withColumn("hour_date", F.to_date("hour_end")), f"{root}/hours", batch_id, ["hour_date"])
-    if not table_exists(batch.sparkSession, f"{root}/hours"):
+    write_batch_partition(hours.agg(F.max("hour_end").alias("latest")).where("latest IS NOT NULL"), f"{root}/latest", batch_id)
+    if not table_exists(batch.sparkSession, f"{root}/latest"):
         return None, None
-    return tuple(landed_rows(batch.sparkSession, f"{root}/hours", batch_id).agg(
-        F.max(F.when(F.col("batch_id") < batch_id, F.col("hour_end"))), F.max("hour_end")).first())
+    return tuple(landed_rows(batch.sparkSession, f"{root}/latest", batch_id).agg(
+        F.max(F.when(F.col("batch_id") < batch_id, F.col("latest"))), F.max("latest")).first())
+
+
+def _hours_of_dates(landed: DataFrame, dates: DataFrame) -> Column:
+    """Whether a landed row's date can belong to one of the shift dates; the last hour of a date ends on the next."""
+    first, last = dates.agg(F.min("shift_date"), F.max("shift_date")).first()
+    return landed.hour_date.between(F.lit(first), F.date_add(F.lit(last), 1)) if first else F.lit(False)
+
+
+def _land_lines(new: DataFrame, root: str, batch_id: int) -> tuple[DataFrame, bool]:
+    """Note lines not seen before; return all lines, and whether the batch brought one."""
+    spark, path = new.sparkSession, f"{root}/lines"
+    lines = new.select("line").distinct()
+    if table_exists(spark, path):
+        lines = lines.join(landed_rows(spark, path, batch_id - 1).select("line"), "line", "left_anti")
+    write_batch_partition(lines, path, batch_id)
+    known = landed_rows(spark, path, batch_id)
+    return known.select("line").distinct(), not known.where(F.col("batch_id") == batch_id).isEmpty()
 
 
 def closed_windows(grid: DataFrame, latest: datetime, end_column: str, delay_hours: int) -> DataFrame:
@@ -125,17 +146,17 @@ def missing_hour_alerts_stream(counters: DataFrame, calendar: DataFrame, span: R
         if latest is None:
             return
         landed = landed_rows(spark, f"{root}/hours", batch_id)
-        seen, new = landed.select("line", "hour_end").distinct(), landed.where(F.col("batch_id") == batch_id)
+        new = landed.where(F.col("batch_id") == batch_id)
         closed = closed_windows(grid, latest, "last_hour_end", delay_hours)
-        known = landed.where(F.col("batch_id") < batch_id).select("line").distinct()
+        lines, new_line = _land_lines(new, root, batch_id)
         changed = closed
-        if previous is not None and new.select("line").distinct().join(known, "line", "left_anti").isEmpty():
+        if previous is not None and not new_line:
             before = closed_windows(grid, previous, "last_hour_end", delay_hours)
             touched = owner.join(new.select("hour_end").distinct(), "hour_end").select("shift_date", "shift")
             changed = closed.join(before, ["shift_date", "shift"], "left_anti").unionByName(touched)
         dates = changed.select("shift_date").distinct()
         due = owner.join(closed, ["shift_date", "shift"], "left_semi").join(dates, "shift_date", "left_semi")
-        lines = landed.select("line").distinct()
+        seen = landed.where(_hours_of_dates(landed, dates)).select("line", "hour_end").distinct()
         hours = lines.select("line", F.explode(hour_sequence(ntz(span.first_hour_end), ntz(span.last_hour_end))).alias("hour_end"))
         alerts = (hours.join(F.broadcast(due), "hour_end").join(seen, ["line", "hour_end"], "left_anti")
                   .select("line", "hour_end", "shift_date", "shift"))
@@ -165,12 +186,17 @@ def shift_report_stream(counters: DataFrame, tables: PlantTables, span: ReportSp
         spark = batch.sparkSession
         dated = snap_to_hour(batch).withColumn("hour_date", F.to_date("hour_end")).drop("hour_end")
         write_batch_partition(dated, f"{root}/counters", batch_id, ["hour_date"])
-        latest = _land_hours(batch, root, batch_id)[1]
+        previous, latest = _land_hours(batch, root, batch_id)
         if latest is None:
             return
-        hours = landed_rows(spark, f"{root}/hours", batch_id).select("line", "hour_end").distinct()
-        due = hours.join(F.broadcast(owner), "hour_end").select(*window).distinct().join(
-            closed_windows(grid, latest, "window_end", delay_hours), ["shift_date", "shift"], "left_semi")
+        closed = closed_windows(grid, latest, "window_end", delay_hours)
+        closing = closed
+        if previous is not None:
+            closing = closed.join(closed_windows(grid, previous, "window_end", delay_hours), ["shift_date", "shift"], "left_anti")
+        # Windows that closed before are due only for lines whose first hours come now.
+        landed = landed_rows(spark, f"{root}/hours", batch_id)
+        hours = landed.where((landed.batch_id == batch_id) | _hours_of_dates(landed, closing)).select("line", "hour_end").distinct()
+        due = hours.join(F.broadcast(owner), "hour_end").select(*window).distinct().join(closed, ["shift_date", "shift"], "left_semi")
         if table_exists(spark, f"{root}/reported"):
             due = due.join(landed_rows(spark, f"{root}/reported", batch_id - 1).select(*window), window, "left_anti")
         write_batch_partition(due, f"{root}/reported", batch_id)
