@@ -27,7 +27,7 @@ from linepulse.llm.tables import keep
 
 #: Shingle hashes keep so many bits; the rest of 64 number the texts of a group while sorting.
 SET_BITS = 50
-SETS = "size int, set_key binary, paths array<struct<path: long, next: array<long>>>"
+SETS = "size int, set_key binary, paths array<struct<path: long, next: array<int>>>"
 MEMBERS = "bucket long, path long, block int, node long, copies long, size int, paths array<long>, members binary"
 LINKS = "node long, root long, links long"
 #: Buckets above this are split by further shingles.
@@ -82,8 +82,8 @@ def _path_finder(words: int, runs: int, per_run: float, next_expected: float):
                     for i, path in zip(at.tolist(), mix(hashes[at], turn + 100)):
                         own = hashes[bounds[text[i]]: bounds[text[i] + 1]]
                         deeper = own[_sampled(own, np.int64(len(own)), path, next_expected)]
-                        paths[text[i]].append({"path": path.astype(np.int64), "next": mix(deeper ^ path).view(np.int64)})
-                kind = pa.list_(pa.struct([("path", pa.int64()), ("next", pa.list_(pa.int64()))]))
+                        paths[text[i]].append({"path": path.astype(np.int64), "next": (mix(deeper ^ path) >> np.uint64(32)).astype(np.uint32).view(np.int32)})
+                kind = pa.list_(pa.struct([("path", pa.int64()), ("next", pa.list_(pa.int32()))]))
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"][rows], pa.array(sizes.astype(np.int32)),
                      pa.array([key.tobytes() for key in keys], pa.binary()), pa.array(paths, kind)],
@@ -200,7 +200,8 @@ def similar_documents(documents: DataFrame, threshold: float = 0.8, words: int =
     first = distinct.select("node", "copies", F.explode("paths").alias("at")).select("node", "copies", "at.*")
     sizes = keep(buckets(first), "join-buckets")
     deeper = (first.join(sizes.where(F.col("n") > SPLIT_ABOVE).select("path", "n"), "path")
-              .select("node", "copies", F.col("path").alias("parent"), "n", F.explode("next").alias("path")))
+              .select("node", "copies", F.col("path").alias("parent"), "n", F.explode("next").alias("step"))
+              .withColumn("path", F.xxhash64("parent", "step")).drop("step"))
     # Near copies sample the same shingles again and again: their bucket stays as it is.
     dense = (deeper.groupBy("parent", "n", "path").count().groupBy("parent", "n")
              .agg((F.sum(F.col("count") * F.col("count")) / F.sum("count")).alias("typical"))
