@@ -12,7 +12,7 @@ The plan is built once for all lines and shifts:
    join's partitioning; warehouse counts join on the same key.
 
 Skew: keys are ``(line, hour_end)``, never the line alone, and job 0 (a hot
-key of the plan join) is handled by adaptive skew-join splitting.
+key of the plan join) takes its single plan summary by broadcast.
 """
 
 from __future__ import annotations

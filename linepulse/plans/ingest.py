@@ -79,7 +79,7 @@ def ingest_print_log(spark: SparkSession, location: str, output: str | None = No
     out = _out(spark, output, "ingest-print-log")
     p = load_plant_tables(spark, location).print_log.dropDuplicates(["print_id"])
     # The first print of each label, by stamp then id; joined back on the label, a label printed
-    # very often is a skewed key on the large side only, which adaptive execution splits.
+    # very often is a skewed key on the large side only.
     first = p.groupBy("label").agg(F.min(F.struct("man_t_stamp", "print_id")).alias("first"))
     p = p.join(first, "label")
     p = p.select(
@@ -114,7 +114,7 @@ def ingest_job_plan(spark: SparkSession, location: str, output: str | None = Non
     out = _out(spark, output, "ingest-job-plan")
     plan = load_plant_tables(spark, location).job_plan.distinct()
     # Rows per job are counted with a map-side combine and joined back, so a job with very many
-    # plan rows is a skewed key of the join only, which adaptive execution splits.
+    # plan rows is a skewed key of the join only.
     rows = plan.groupBy("job").agg(F.count(F.lit(1)).alias("plan_rows"))
     plan = plan.join(rows, "job").select(*plan.columns, scheduled_rate_column().alias("sch_job_rate"), "plan_rows")
     write_table(plan, f"{out}/plan")
