@@ -25,10 +25,10 @@ from linepulse.sources.sinks import stored
 BLOCK_BOTTLES = 500_000
 
 
-def filled_hours(counters: DataFrame) -> DataFrame:
-    """Bottles of each line's counter hours by the latest-stamped row, without empty hours."""
+def counted_hours(counters: DataFrame) -> DataFrame:
+    """Bottles ``filled`` in each line's counter hours by the latest-stamped row."""
     kept = snap_to_hour(counters).groupBy("line", "hour_end").agg(F.max(F.struct("t_stamp", "cnt")).alias("kept"))
-    return kept.select("line", "hour_end", F.col("kept.cnt").alias("filled")).where("filled > 0")
+    return kept.select("line", "hour_end", F.col("kept.cnt").alias("filled"))
 
 
 def pallets(print_log: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def bottle_trace(print_log: DataFrame, counters: DataFrame) -> DataFrame:
     Bottles wait from the beginning of the hour that fills them.  A pallet's rows add up to
     its size, and no hour gives more than it filled.
     """
-    hours = filled_hours(counters).select(
+    hours = counted_hours(counters).where("filled > 0").select(
         "line", add_hours(F.col("hour_end"), -1).alias("at"), F.lit(0).alias("kind"), "hour_end", "filled")
     taken = pallets(print_log).select("line", F.col("printed_at").alias("at"), F.lit(1).alias("kind"), "print_id", "label", "size")
     events = stored(hours.unionByName(taken, allowMissingColumns=True).withColumn("day", F.to_date("at")), "bottle-events")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linepulse.operators import bottle_flow, changeovers, rates, reliability, report_checks
+from linepulse.operators import bottle_flow, changeovers, labelling, rates, reliability, report_checks
 from linepulse.params import ReportSpan
 from linepulse.plans.config import REPORTING_PERIOD
 from linepulse.plans.reporting import hourly_report_of
@@ -23,6 +23,12 @@ def breakdown_free_time(spark: SparkSession, location: str, span: ReportSpan = R
     return reliability.breakdown_free_time(t.job_runs, t.time_log, span)
 
 
+def labelling_delay(spark: SparkSession, location: str) -> DataFrame:
+    """How many hours after filling each line's bottles are labelled, to compare the two counts fairly."""
+    t = load_plant_tables(spark, location)
+    return labelling.labelling_delay(t.hourly_counters, t.print_log)
+
+
 def rate_changes(spark: SparkSession, location: str) -> DataFrame:
     """When each line's filling rate changed for good, by wear or improvement."""
     return rates.rate_changes(load_plant_tables(spark, location).hourly_counters)

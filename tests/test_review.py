@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from linepulse.operators.bottle_flow import bottle_trace
+from linepulse.operators.labelling import labelling_delay
 from linepulse.operators.rates import rate_changes, segment_starts
 from linepulse.operators.reliability import breakdown_free_time
 from linepulse.params import ReportSpan
@@ -107,3 +108,24 @@ def test_the_scheduled_run_reports_the_due_shift(spark, data_root, tmp_path):
     stored = reporting.read_partitioned(spark, path, reporting.shift_report_schema()).collect()
     assert sorted(stored) == everyone
     assert reporting.report_run(spark, location, datetime(2031, 1, 1), report_path=path).count() == 0
+
+
+def test_delay_between_filling_and_labelling_is_found(spark):
+    rng, counters, prints = random.Random(8), [], []
+    for line, delay in (("1", 0), ("2", 3), ("3", 24)):
+        for hour in range(1, 200):
+            end, filled = START + timedelta(hours=hour), rng.randrange(5000)
+            if rng.random() < 0.9:
+                counters.append(counter_row(line, end, cnt=filled))
+            at = end + timedelta(hours=delay, minutes=-rng.randint(1, 60))
+            prints.append(print_row(len(prints), line, at, filled + rng.randrange(-500, 500)))
+    # Lines that never change, hold no count, or have too few hours have no delay.
+    counters += [counter_row("4", START + timedelta(hours=h), cnt=7) for h in range(100)]
+    counters += [counter_row("5", START + timedelta(hours=h), cnt=h) for h in range(10)]
+    counters += [counter_row("6", START, cnt=None)]
+    prints += [print_row(len(prints) + h, "5", START + timedelta(hours=h - 1), h) for h in range(10)]
+    t = plant_tables(spark, counters=counters, prints=[*prints, prints[0]])
+    found = {r.line: r for r in labelling_delay(t.hourly_counters, t.print_log).collect()}
+    assert {line: r.delay_hours for line, r in found.items()} == {"1": 0, "2": 3, "3": 24, "4": None, "5": None}
+    assert all(found[line].correlation > 0.9 for line in "123") and found["2"].undelayed < 0.5
+    assert labelling_delay(t.hourly_counters.limit(0), t.print_log).count() == 0
