@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linepulse.functions.timecalc import add_hours
+from linepulse.functions.timecalc import whole_minutes
 from linepulse.operators.bottle_flow import counted_hours
 from linepulse.operators.warehouse import attach_warehouse, warehouse_hourly
 
@@ -30,13 +30,19 @@ def labelling_delay(counters: DataFrame, print_log: DataFrame, most_hours: int =
     or with a NULL count are unknown and take no part.  Delays with fewer than ``least_pairs`` pairs do not
     count, and a line without any other has NULLs.
 
-    Every hour meets at most ``most_hours + 1`` others of its line, joined by line and hour.
+    Hours meet in blocks of ``most_hours`` of their line: a labelled hour lies in the block of
+    its filled hours or in the next one, so it is listed under two blocks whatever the delays.
+    Both sides hold every hour of the plant, so they are merged and neither is broadcast.
     """
+    hour, length = F.floor(whole_minutes(F.col("hour_end")) / 60), max(most_hours, 1)
     known = counted_hours(counters).where("filled IS NOT NULL")
-    labelled = attach_warehouse(known, warehouse_hourly(print_log)).select("line", "hour_end", F.col("warehouse").alias("labelled"))
-    later = known.withColumn("delay_hours", F.explode(F.sequence(F.lit(0), F.lit(most_hours)))).select(
-        "line", add_hours(F.col("hour_end"), F.col("delay_hours")).alias("hour_end"), "delay_hours", "filled")
-    by_delay = later.join(labelled, ["line", "hour_end"]).groupBy("line", "delay_hours").agg(
+    filled = known.select("line", F.floor(hour / length).alias("block"), hour.alias("filled_hour"), "filled")
+    labelled = attach_warehouse(known, warehouse_hourly(print_log)).select(
+        "line", F.explode(F.array(F.floor(hour / length) - 1, F.floor(hour / length))).alias("block"),
+        hour.alias("labelled_hour"), F.col("warehouse").alias("labelled"))
+    pairs = filled.join(labelled.hint("merge"), ["line", "block"]).withColumn(
+        "delay_hours", (F.col("labelled_hour") - F.col("filled_hour")).cast("int")).where(F.col("delay_hours").between(0, most_hours))
+    by_delay = pairs.groupBy("line", "delay_hours").agg(
         _correlation().alias("correlation"), F.count(F.lit(1)).alias("pairs"))
     usable = (F.col("pairs") >= least_pairs) & F.col("correlation").isNotNull()
     best = F.max(F.when(usable, F.struct("correlation", (-F.col("delay_hours")).alias("sooner"), "pairs"))).alias("best")

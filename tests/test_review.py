@@ -14,6 +14,7 @@ from linepulse.operators.reliability import breakdown_free_time
 from linepulse.params import ReportSpan
 from linepulse.plans import reporting
 from linepulse.sources.schemas import SCHEMAS
+from plan_figures import plan_figures
 from plant_rows import counter_row, plant_tables, print_row
 
 START = datetime(2024, 1, 1)
@@ -129,3 +130,13 @@ def test_delay_between_filling_and_labelling_is_found(spark):
     assert {line: r.delay_hours for line, r in found.items()} == {"1": 0, "2": 3, "3": 24, "4": None, "5": None}
     assert all(found[line].correlation > 0.9 for line in "123") and found["2"].undelayed < 0.5
     assert labelling_delay(t.hourly_counters.limit(0), t.print_log).count() == 0
+
+
+def test_labelling_delay_copies_hours_twice_at_most_and_broadcasts_no_pairs(spark):
+    hours = 400
+    t = plant_tables(spark, counters=[counter_row("1", START + timedelta(hours=h), cnt=h % 7) for h in range(hours)],
+                     prints=[print_row(h, "1", START + timedelta(hours=h, minutes=-5), h % 7) for h in range(hours)])
+    found = labelling_delay(t.hourly_counters, t.print_log)
+    assert found.count() == 1
+    copied = plan_figures(found, "numOutputRows", "Generate", "BroadcastExchange")
+    assert copied and max(copied) <= 2 * hours
