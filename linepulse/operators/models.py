@@ -1,8 +1,8 @@
 """Sketches and models over the hourly data.
 
 Quantiles and distinct counts use Spark's mergeable sketches
-(``percentile_approx``, HyperLogLog++), which aggregate map-side and keep a
-fixed-size state per group however large the group is.  The forecast and
+(``percentile_approx``, HyperLogLog), which keep at most a fixed-size state
+per group however large the group is.  The forecast and
 the clustering use Spark ML estimators, trained on the whole history.
 """
 
@@ -17,13 +17,12 @@ from linepulse.functions.timecalc import US_PER_MINUTE, ntz
 from linepulse.operators import minutes as M
 from linepulse.operators.counters import counter_minutes, kept_counters
 from linepulse.operators.intervals import expand_to_hours
-from linepulse.operators.quality import distinct_prints
 from linepulse.operators.runs import bottles_per_hour_milli, distinct_runs, is_off
 
 #: Rank accuracy of the quantile sketch: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
-#: Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+#: Binary logarithm of the distinct-count sketch's registers: a relative standard deviation under 0.01.
+DISTINCT_LOG2_SIZE = 14
 
 
 def approx_rate_quantiles(counters: DataFrame) -> DataFrame:
@@ -36,10 +35,16 @@ def approx_rate_quantiles(counters: DataFrame) -> DataFrame:
 
 
 def approx_distinct_labels_daily(print_log: DataFrame) -> DataFrame:
-    """Per line and print date: exact prints and an estimate of distinct labels (never above prints)."""
-    p = distinct_prints(print_log).withColumn("print_date", F.to_date("man_t_stamp"))
+    """Per line and print date: exact prints and an estimate of distinct labels (never above prints).
+
+    A line's day is brought together before it is sketched.  Replayed prints share their line
+    and day, so they go without another shuffle.  A sketch grows with its labels up to a fixed
+    size, and a task holds the sketches of a few days at a time, however many it has.
+    """
+    days = print_log.select(F.rtrim("line").alias("line"), F.to_date("man_t_stamp").alias("print_date"), "print_id", "label")
+    p = days.repartition("line", "print_date").dropDuplicates(["line", "print_date", "print_id"])
     g = p.groupBy("line", "print_date").agg(
-        F.count(F.lit(1)).alias("prints"), F.approx_count_distinct("label", DISTINCT_RSD).alias("labels"))
+        F.count(F.lit(1)).alias("prints"), F.hll_sketch_estimate(F.hll_sketch_agg("label", DISTINCT_LOG2_SIZE)).alias("labels"))
     return g.select("line", "print_date", "prints", F.least("labels", "prints").alias("labels_approx"))
 
 

@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from linepulse.operators import calendar as C
+from linepulse.operators.models import approx_distinct_labels_daily
 from linepulse.plans import models, reporting
 from linepulse.plans.config import REPORTING_PERIOD
 from linepulse.sources.tables import load_plant_tables
+from plan_figures import plan_figures
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -70,3 +72,15 @@ def test_hour_profiles_are_shares_and_clusters_are_stable(spark, location):
     first = {(r.line, r.hour_end): r.cluster for r in clusters.collect()}
     assert again == first
     assert set(first.values()) <= set(range(6))
+
+
+def test_distinct_labels_of_many_small_days_are_close_and_take_little_memory(spark):
+    days, labels = 2000, 17
+    prints = spark.range(days * labels).selectExpr(
+        "id AS print_id", f"string(id % {days} div 20) AS line", f"timestamp_ntz '2024-01-01' + make_dt_interval(int(id % 20)) AS man_t_stamp",
+        "1L AS erp_quantity", "lpad(id, 18, '0') AS label", "'P1' AS printer", "timestamp_ntz '2024-02-01' AS logged_at")
+    found = approx_distinct_labels_daily(prints.union(prints.where("print_id < 100")))
+    memory = plan_figures(found, "peakMemory", "HashAggregate", "Sort")
+    rows = found.collect()
+    assert sum(memory) < 10_000 * days, memory
+    assert len(rows) == days and all(r.prints == labels and r.labels_approx == labels for r in rows)
