@@ -19,6 +19,9 @@ from linepulse.session import run_dir
 from linepulse.sources.sinks import write_table
 from linepulse.sources.tables import load_plant_tables
 
+#: Tasks, and so files, that share the prints of one date at most.
+DATE_PARTS = 16
+
 
 def _out(spark: SparkSession, output: str | None, name: str) -> str:
     return output or run_dir(spark, name)
@@ -74,20 +77,30 @@ def ingest_job_runs(spark: SparkSession, location: str, output: str | None = Non
     return spark.read.parquet(f"{out}/runs").select(*RUN_COLUMNS, "is_open", "is_stale", "run_seconds")
 
 
+def cleaned_prints(print_log: DataFrame) -> DataFrame:
+    """One row per print id with its hour, reprint flag and arrival delay, dealt by ``hour_date``.
+
+    Prints are the largest table, so whole rows are shuffled only twice: to meet the first print
+    of their label, and to lie with their date.  Replays share a date and a print id, so the
+    second shuffle also removes them; what follows from other columns is computed after it.
+    """
+    # The first print of each label, by stamp then id; joined back on the label, a label printed
+    # very often is a skewed key on the large side only.  Merged, as it is too large to broadcast.
+    first = print_log.groupBy("label").agg(F.min(F.struct("man_t_stamp", "print_id")).alias("first"))
+    p = print_log.join(first.hint("merge"), "label").select(
+        *print_log.columns, (F.struct("man_t_stamp", "print_id") != F.col("first")).alias("is_reprint"),
+        F.to_date(print_hour_end()).alias("hour_date"), F.pmod("print_id", F.lit(DATE_PARTS)).alias("part"))
+    p = p.repartition("hour_date", "part").dropDuplicates(["hour_date", "part", "print_id"])
+    return p.select(
+        "print_id", F.rtrim("line").alias("line"), "man_t_stamp", print_hour_end().alias("hour_end"),
+        "erp_quantity", "label", "printer", "logged_at", "is_reprint",
+        F.timestamp_diff("SECOND", F.col("man_t_stamp"), F.col("logged_at")).alias("delay_seconds"), "hour_date")
+
+
 def ingest_print_log(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Store one row per print id with its hour, reprint flag and arrival delay, partitioned by date."""
     out = _out(spark, output, "ingest-print-log")
-    p = load_plant_tables(spark, location).print_log.dropDuplicates(["print_id"])
-    # The first print of each label, by stamp then id; joined back on the label, a label printed
-    # very often is a skewed key on the large side only.
-    first = p.groupBy("label").agg(F.min(F.struct("man_t_stamp", "print_id")).alias("first"))
-    p = p.join(first, "label")
-    p = p.select(
-        "print_id", F.rtrim("line").alias("line"), "man_t_stamp", print_hour_end().alias("hour_end"),
-        "erp_quantity", "label", "printer", "logged_at",
-        (F.struct("man_t_stamp", "print_id") != F.col("first")).alias("is_reprint"),
-        F.timestamp_diff("SECOND", F.col("man_t_stamp"), F.col("logged_at")).alias("delay_seconds"))
-    write_table(p.withColumn("hour_date", F.to_date("hour_end")), f"{out}/prints", ["hour_date"])
+    write_table(cleaned_prints(load_plant_tables(spark, location).print_log), f"{out}/prints", ["hour_date"], dealt=True)
     return spark.read.parquet(f"{out}/prints").drop("hour_date")
 
 

@@ -34,9 +34,12 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> Data
     return conform(spark.read.schema(schema).parquet(path), schema)
 
 
-def write_table(df: DataFrame, path: str, partitions: list[str] | None = None) -> None:
-    """Write a table in full, replacing what was at ``path``."""
-    writer = (df.hint("rebalance", *partitions) if partitions else df).write.mode("overwrite")
+def write_table(df: DataFrame, path: str, partitions: list[str] | None = None, dealt: bool = False) -> None:
+    """Write a table in full, replacing what was at ``path``.
+
+    Rows are shuffled by ``partitions`` first, unless they are ``dealt`` by them already.
+    """
+    writer = (df.hint("rebalance", *partitions) if partitions and not dealt else df).write.mode("overwrite")
     if partitions:
         writer = writer.option("partitionOverwriteMode", "static").partitionBy(*partitions)
     writer.parquet(path)

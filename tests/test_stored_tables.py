@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,9 @@ from linepulse.operators import counters as K
 from linepulse.plans import ingest, reporting
 from linepulse.plans.config import REPORTING_PERIOD
 from linepulse.plans.repair import read_counter_table, repair_counter_table
+from linepulse.sources.schemas import SCHEMAS
 from linepulse.sources.tables import load_plant_tables, read_table
+from plan_figures import plan_figures
 
 
 @pytest.fixture()
@@ -91,3 +94,18 @@ def test_ingest_runs_quarantines_reversed(spark, data_root, scratch):
     assert kept.count() + quarantine.count() == distinct
     assert kept.where("finish_time < start_time").count() == 0
     assert quarantine.where("reason is null").count() == 0
+
+
+def test_cleaned_prints_shuffle_each_row_three_times_at_most(spark):
+    # Made-up prints: every tenth carries one label, every fifth comes twice.
+    n, start = 2000, datetime(2024, 1, 1, 0, 30)
+    rows = [(i, "7 ", start + timedelta(hours=i % 72), None if i % 9 == 0 else i, f"{i if i % 10 else 0:018d}", "P1",
+             start + timedelta(hours=i % 72, seconds=5)) for i in range(n)]
+    rows += rows[::5]
+    found = ingest.cleaned_prints(spark.createDataFrame(rows, SCHEMAS["print_log"]))
+    assert sum(plan_figures(found, "shuffleRecordsWritten", "Exchange")) <= 3 * len(rows)
+    got = {r.print_id: r for r in found.collect()}
+    assert len(got) == found.count() == n
+    assert {i for i, r in got.items() if r.is_reprint} == {i for i in range(n) if i % 10 == 0 and i}
+    assert all(r.line == "7" and r.delay_seconds == 5 and r.hour_end == r.man_t_stamp + timedelta(minutes=30)
+               and r.hour_date == r.hour_end.date() and r.erp_quantity == rows[i][3] for i, r in got.items())
